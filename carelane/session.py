@@ -110,4 +110,11 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     """Read a small text file written by ``write_text_file``; None if absent."""
     if not path_exists(spark, path):
         return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
