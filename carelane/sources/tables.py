@@ -18,3 +18,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
     return path_exists(spark, table_path(folder, name))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` as a streaming source of appended Parquet files.
+
+    A table stored as a folder of part files is watched as that folder; a
+    table stored as one file is watched through a file-name filter on its
+    parent folder.  The schema is taken from the current data.
+    """
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
