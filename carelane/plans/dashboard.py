@@ -176,3 +176,16 @@ SELECT days.day, coalesce(daily.readmissions, 0)::BIGINT AS readmissions,
 FROM days LEFT JOIN daily USING (day) ORDER BY days.day
 """
 DISTINCT_PATIENTS_SQL = "SELECT count(DISTINCT patient_nbr)::BIGINT AS patients FROM scored_encounters"
+
+
+def duplicate_scored_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Per micro-batch time, rows written more than once."""
+    from carelane.operators.audits import duplicate_scored_rows as audit
+    return audit(_scored(spark, tables))
+
+
+DUPLICATE_SCORED_ROWS_SQL = (
+    "SELECT timestamp, sum(c)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows, "
+    "(sum(c) - count(*))::BIGINT AS surplus "
+    "FROM (SELECT *, count(*) AS c FROM scored_encounters GROUP BY ALL) GROUP BY timestamp HAVING sum(c) > count(*)"
+)

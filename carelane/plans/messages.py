@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from carelane.operators import audits, cleaning
 from carelane.sources import messages as msg
 from carelane.session import state_dir
-from carelane.sources.tables import read_table, table_path
+from carelane.sources.tables import read_table, spread, table_path
 
 MESSAGES = "encounter_messages"
 
 
 def _messages(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, MESSAGES)
+    return spread(read_table(spark, tables, MESSAGES), "message_id")
 
 
 def decode_messages(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelane.session import path_exists
 
@@ -16,6 +17,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when it has fewer partitions than the cluster has cores.
+
+    A small table stored as one file scans as a single task; CPU-heavy work
+    on it (JSON parsing, model fitting) would then use one core.  Large
+    inputs already scan as many tasks and are returned untouched, so this
+    never adds a shuffle where the data is big.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *[F.col(k) for k in keys]) if keys else df.repartition(target)
+
+
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
     return path_exists(spark, table_path(folder, name))
 

@@ -15,7 +15,7 @@ PANELS = [
     ("top_diagnoses", True), ("total_encounters", False), ("readmission_rate", False),
     ("mean_probability", False), ("outcomes_by_race", False), ("outcomes_by_age", True),
     ("recent_positives", True), ("recent_positives_30h", False), ("readmissions_over_time", True),
-    ("daily_readmissions_30d", True), ("distinct_patients", False),
+    ("daily_readmissions_30d", True), ("distinct_patients", False), ("duplicate_scored_rows", False),
 ]
 
 
