@@ -54,14 +54,14 @@ def group_diagnoses(encounters: DataFrame) -> DataFrame:
     Counting happens first; the group rule then runs once per distinct code.
     """
     counts = _diagnosis_cells(encounters).groupBy("code").agg(F.count(F.lit(1)).alias("occurrences"))
-    return counts.select("code", diagnosis_group(F.col("code")).alias("diag_group"), "occurrences")
+    return counts.select("code", diagnosis_group("code").alias("diag_group"), "occurrences")
 
 
 def strict_diagnosis_check(encounters: DataFrame) -> DataFrame:
     """Codes the strict grouping rejects, per diagnosis column, with their row counts."""
     cells = _diagnosis_cells(encounters)
     return (
-        cells.filter(is_rejected_code(F.col("code")))
+        cells.filter(is_rejected_code("code"))
         .groupBy("column_name", "code")
         .agg(F.count(F.lit(1)).alias("rows"))
     )

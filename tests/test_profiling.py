@@ -36,7 +36,7 @@ def test_sparse_columns_on_tables(spark, sf_small):
 def test_diagnosis_rule(spark, code, group):
     from pyspark.sql import functions as F
     df = spark.createDataFrame([(code,)], "c string")
-    row = df.select(diagnosis_group(F.col("c")).alias("g"), is_rejected_code(F.col("c")).alias("r")).first()
+    row = df.select(diagnosis_group("c").alias("g"), is_rejected_code("c").alias("r")).first()
     assert row.g == group
     strict_ok = code is None or code in ("?", "unknown") or code[:1].upper() in ("V", "E") or group != "unknown"
     assert bool(row.r) == (not strict_ok)
