@@ -32,15 +32,19 @@ def duplicate_messages(messages: DataFrame, is_object) -> DataFrame:
 
     Values are grouped by their SHA-256 digest and length rather than by the
     bytes themselves, so the shuffle moves 40 bytes per message instead of a
-    value of several kilobytes.
+    value of several kilobytes.  Identical bytes are either all a JSON object
+    or none, so the (costly) JSON check runs on one kept copy per repeated
+    value, after grouping, instead of on every message.  ``is_object`` maps a
+    value column to that check.
     """
-    valid = messages.filter(is_object)
-    grouped = valid.groupBy(F.sha2(F.col("value"), 256).alias("digest"), F.length("value").alias("len")).agg(
+    grouped = messages.groupBy(F.sha2(F.col("value"), 256).alias("digest"), F.length("value").alias("len")).agg(
         F.min("message_id").alias("first_message_id"),
         F.max("message_id").alias("last_message_id"),
         F.count(F.lit(1)).alias("copies"),
+        F.min_by("value", "message_id").alias("value"),
     )
-    return grouped.filter(F.col("copies") >= 2).select("first_message_id", "last_message_id", "copies")
+    repeated = grouped.filter(F.col("copies") >= 2)
+    return repeated.filter(is_object(F.col("value"))).select("first_message_id", "last_message_id", "copies")
 
 
 def _diagnosis_cells(encounters: DataFrame) -> DataFrame:

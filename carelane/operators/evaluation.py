@@ -57,20 +57,19 @@ def false_positive_rate_expr() -> Column:
     return ratio_or_zero(F.col("fp"), F.col("fp") + F.col("tn"))
 
 
-def roc_auc(preds: DataFrame, keys: Sequence[str], label: str = "readmitted", score: str = "proba_1",
-            buckets: int = 4096) -> DataFrame:
-    """Exact ROC AUC per group, ties counting one half; NULL when a class is missing.
-
-    ``buckets`` sets the coarse level of the running count: scores are placed
-    in ``floor(score * buckets)`` (clamped), a monotone map, so the order of
-    buckets agrees with the order of scores.
-    """
-    keys = list(keys)
+def score_counts(preds: DataFrame, keys: Sequence[str], label: str = "readmitted",
+                 score: str = "proba_1") -> DataFrame:
+    """Positives and negatives per group and distinct score (labels other than 0/1 are left out)."""
     labelled = preds.filter(_is_binary(F.col(label)))
-    by_score = labelled.groupBy(*keys, F.col(score).cast("double").alias("score")).agg(
+    return labelled.groupBy(*keys, F.col(score).cast("double").alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) == 0).alias("neg"),
     )
+
+
+def auc_from_counts(by_score: DataFrame, keys: Sequence[str], buckets: int = 4096) -> DataFrame:
+    """Exact ROC AUC per group from (keys, score, pos, neg) rows, one row per distinct score."""
+    keys = list(keys)
     bucket = F.least(F.greatest(F.floor(F.col("score") * buckets), F.lit(-1)), F.lit(buckets)).cast("int")
     by_score = by_score.withColumn("bucket", F.when(F.col("score").isNaN(), F.lit(buckets + 1)).otherwise(bucket))
     # Negatives in all lower buckets of the group: a running sum over at most buckets + 3 rows.
@@ -97,6 +96,17 @@ def roc_auc(preds: DataFrame, keys: Sequence[str], label: str = "readmitted", sc
     )
 
 
+def roc_auc(preds: DataFrame, keys: Sequence[str], label: str = "readmitted", score: str = "proba_1",
+            buckets: int = 4096) -> DataFrame:
+    """Exact ROC AUC per group, ties counting one half; NULL when a class is missing.
+
+    ``buckets`` sets the coarse level of the running count: scores are placed
+    in ``floor(score * buckets)`` (clamped), a monotone map, so the order of
+    buckets agrees with the order of scores.
+    """
+    return auc_from_counts(score_counts(preds, keys, label, score), keys, buckets)
+
+
 def approx_roc_auc(preds: DataFrame, keys: Sequence[str], label: str = "readmitted", score: str = "proba_1",
                    bins: int = 1 << 16) -> DataFrame:
     """ROC AUC from scores binned into ``bins`` equal slices of [0, 1].
@@ -128,13 +138,29 @@ def approx_roc_auc(preds: DataFrame, keys: Sequence[str], label: str = "readmitt
 
 def evaluate(preds: DataFrame, keys: Sequence[str], label: str = "readmitted", prediction: str = "prediction",
              score: str = "proba_1") -> DataFrame:
-    """rows, accuracy, auc, recall, precision and false-positive rate per group."""
+    """rows, accuracy, auc, recall, precision and false-positive rate per group.
+
+    The predictions are aggregated once, by group, label, predicted class and
+    score; the confusion cells and the AUC are both derived from that one
+    (much smaller) table, whose shuffle the plan shares between the two.
+    """
     keys = list(keys)
-    cells = confusion_counts(preds, keys, label, prediction)
-    auc = roc_auc(preds, keys, label, score)
+    y, p = F.col(label), F.col(prediction)
+    base = preds.groupBy(*keys, y.alias("_y"), p.alias("_p"), F.col(score).cast("double").alias("score")) \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    ok = _is_binary(F.col("_y")) & _is_binary(F.col("_p"))
+    cell = lambda yy, pp: F.sum(F.when(ok & (F.col("_y") == yy) & (F.col("_p") == pp), F.col("_n")).otherwise(0))
+    cells = base.groupBy(*keys).agg(
+        cell(0, 0).alias("tn"), cell(0, 1).alias("fp"), cell(1, 0).alias("fn"), cell(1, 1).alias("tp")
+    )
+    by_score = base.filter(_is_binary(F.col("_y"))).groupBy(*keys, "score").agg(
+        F.sum(F.when(F.col("_y") == 1, F.col("_n")).otherwise(0)).alias("pos"),
+        F.sum(F.when(F.col("_y") == 0, F.col("_n")).otherwise(0)).alias("neg"),
+    )
+    auc = auc_from_counts(by_score, keys)
     return cells.join(auc, keys, "left").select(
         *keys,
-        (F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn")).alias("rows"),
+        (F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn")).cast("long").alias("rows"),
         accuracy_expr().alias("accuracy"),
         F.col("auc"),
         recall_expr().alias("recall"),

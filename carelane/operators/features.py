@@ -67,12 +67,11 @@ class FeatureModel:
     def fit(cls, history: DataFrame) -> "FeatureModel":
         scale = {r.column_name: (float(r.mean or 0.0), float(r.std or 0.0))
                  for r in fit_standard_scaler(history).collect()}
-        encoder = fit_ordinal_encoder(history)
-        n = encoder.count()
-        if n > MAX_CATEGORIES:
-            raise ValueError(f"encoder has {n} categories; too many to inline")
+        encoder = fit_ordinal_encoder(history).limit(MAX_CATEGORIES + 1).collect()
+        if len(encoder) > MAX_CATEGORIES:
+            raise ValueError(f"encoder has more than {MAX_CATEGORIES} categories; too many to inline")
         cats: dict[str, list[tuple[int, str]]] = {}
-        for r in encoder.collect():
+        for r in encoder:
             cats.setdefault(r.feature, []).append((r.code, r.category))
         return cls(scale, {f: [c for _, c in sorted(v)] for f, v in cats.items()})
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelane.operators import features as fe
 from carelane.schema import SCALED_FEATURES, TEXT_FEATURES
-from carelane.sources.tables import read_table
+from carelane.sources.tables import read_table, spread
 
 HISTORY = "readmission_history"
 
 
 def _history(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, HISTORY)
+    history = read_table(spark, tables, HISTORY)
+    return spread(history, *history.columns)
 
 
 def fit_standard_scaler(spark: SparkSession, tables: str) -> DataFrame:

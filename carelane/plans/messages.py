@@ -37,9 +37,7 @@ def quarantine_bad_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 def duplicate_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Redelivered message values: first and last position and number of copies."""
-    messages = _messages(spark, tables)
-    is_object = msg.is_json_object(msg.parse_value(F.col("value")), F.col("value"))
-    return audits.duplicate_messages(messages, is_object)
+    return audits.duplicate_messages(_messages(spark, tables), msg.value_is_json_object)
 
 
 def unscorable_encounters(spark: SparkSession, tables: str) -> DataFrame:
