@@ -183,3 +183,26 @@ def approx_distinct_patients(scored: DataFrame, lg_config_k: int = 14) -> DataFr
     """
     sketch = scored.agg(F.hll_sketch_agg(F.col("patient_nbr"), lg_config_k).alias("s"))
     return sketch.select(F.coalesce(F.hll_sketch_estimate("s"), F.lit(0)).cast("long").alias("patients"))
+
+
+def readmission_rate_by_discharge(scored: DataFrame) -> DataFrame:
+    """Per discharge disposition: rows, rows predicted readmitted and their exact percentage."""
+    agg = scored.groupBy("discharge_disposition_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("prediction") == 1).alias("readmitted")
+    )
+    return agg.select("discharge_disposition_id", "rows", "readmitted",
+                      percent_half_up(F.col("readmitted"), F.col("rows")).alias("readmission_rate"))
+
+
+def score_drift(scored: DataFrame) -> DataFrame:
+    """Per UTC day: rows, mean class-1 probability of the scored rows, and the unscored share."""
+    valid = F.col("prediction") != -1
+    return (
+        scored.groupBy(F.to_date("timestamp").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg(F.when(valid, F.col("proba_1").cast("double"))).alias("mean_proba"),
+            F.avg(F.when(valid, 0.0).otherwise(1.0)).alias("unscored_share"),
+        )
+        .orderBy("day")
+    )

@@ -167,3 +167,20 @@ def evaluate(preds: DataFrame, keys: Sequence[str], label: str = "readmitted", p
         precision_expr().alias("precision"),
         false_positive_rate_expr().alias("false_positive_rate"),
     )
+
+
+def calibration(preds: DataFrame, keys: Sequence[str], label: str = "readmitted", score: str = "proba_1",
+                bins: int = 10) -> DataFrame:
+    """Reliability table: per group and probability bin, rows, mean score and observed positive share.
+
+    Bin ``b`` holds scores in [b / bins, (b + 1) / bins); a score of 1 goes to the
+    top bin.  Only rows labelled 0 or 1 are counted.
+    """
+    s = F.col(score).cast("double")
+    b = F.least(F.greatest(F.floor(s * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    return (
+        preds.filter(_is_binary(F.col(label)))
+        .groupBy(*keys, b.alias("bin"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.avg(s).alias("mean_score"),
+             F.avg(F.col(label).cast("double")).alias("observed_rate"))
+    )

@@ -189,3 +189,27 @@ DUPLICATE_SCORED_ROWS_SQL = (
     "(sum(c) - count(*))::BIGINT AS surplus "
     "FROM (SELECT *, count(*) AS c FROM scored_encounters GROUP BY ALL) GROUP BY timestamp HAVING sum(c) > count(*)"
 )
+
+
+def readmission_rate_by_discharge(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of scored rows predicted readmitted per discharge disposition."""
+    return ops.readmission_rate_by_discharge(_scored(spark, tables))
+
+
+def score_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily mean probability and unscored share, to watch the serving model drift."""
+    return ops.score_drift(_scored(spark, tables))
+
+
+READMISSION_RATE_BY_DISCHARGE_SQL = (
+    "SELECT discharge_disposition_id, count(*)::BIGINT AS rows, "
+    "count(*) FILTER (WHERE prediction = 1)::BIGINT AS readmitted, "
+    "((count(*) FILTER (WHERE prediction = 1) * 20000 + count(*)) // (2 * count(*)))::DOUBLE / 100 "
+    "AS readmission_rate FROM scored_encounters GROUP BY discharge_disposition_id"
+)
+SCORE_DRIFT_SQL = (
+    "SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, count(*)::BIGINT AS rows, "
+    "avg(CASE WHEN prediction <> -1 THEN proba_1::DOUBLE END) AS mean_proba, "
+    "avg(CASE WHEN prediction <> -1 THEN 0.0 ELSE 1.0 END)::DOUBLE AS unscored_share "
+    "FROM scored_encounters GROUP BY 1 ORDER BY 1"
+)

@@ -16,6 +16,7 @@ PANELS = [
     ("mean_probability", False), ("outcomes_by_race", False), ("outcomes_by_age", True),
     ("recent_positives", True), ("recent_positives_30h", False), ("readmissions_over_time", True),
     ("daily_readmissions_30d", True), ("distinct_patients", False), ("duplicate_scored_rows", False),
+    ("readmission_rate_by_discharge", False), ("score_drift", True),
 ]
 
 
