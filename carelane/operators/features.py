@@ -65,15 +65,26 @@ class FeatureModel:
 
     @classmethod
     def fit(cls, history: DataFrame) -> "FeatureModel":
-        scale = {r.column_name: (float(r.mean or 0.0), float(r.std or 0.0))
-                 for r in fit_standard_scaler(history).collect()}
-        encoder = fit_ordinal_encoder(history).limit(MAX_CATEGORIES + 1).collect()
-        if len(encoder) > MAX_CATEGORIES:
-            raise ValueError(f"encoder has more than {MAX_CATEGORIES} categories; too many to inline")
-        cats: dict[str, list[tuple[int, str]]] = {}
-        for r in encoder:
-            cats.setdefault(r.feature, []).append((r.code, r.category))
-        return cls(scale, {f: [c for _, c in sorted(v)] for f, v in cats.items()})
+        """Fit both transforms in one aggregation pass.
+
+        The scaler's moments and each text feature's set of values are
+        partial aggregates, merged across tasks; the sets hold one entry per
+        distinct category, a number fixed by the coding of the data, and
+        their total size is checked before they become literals.
+        """
+        aggs = []
+        for c in SCALED_FEATURES:
+            x = f"coalesce(CAST({quote_ident(c)} AS DOUBLE), 0.0D)"
+            aggs += [F.expr(f"avg({x})").alias(f"m__{c}"), F.expr(f"stddev_pop({x})").alias(f"s__{c}")]
+        for c in TEXT_FEATURES:
+            aggs.append(F.expr(f"collect_set(coalesce({quote_ident(c)}, '{MISSING_TEXT}'))").alias(f"c__{c}"))
+        row = history.agg(*aggs).first()
+        total = sum(len(row[f"c__{c}"]) for c in TEXT_FEATURES)
+        if total > MAX_CATEGORIES:
+            raise ValueError(f"encoder has {total} categories; too many to inline")
+        scale = {c: (float(row[f"m__{c}"] or 0.0), float(row[f"s__{c}"] or 0.0)) for c in SCALED_FEATURES}
+        # Python orders str by code point, as Spark orders strings by UTF-8 bytes.
+        return cls(scale, {c: sorted(row[f"c__{c}"]) for c in TEXT_FEATURES})
 
     def feature_sql(self) -> list[str]:
         """One SQL expression per feature, in feature order, each a double."""
