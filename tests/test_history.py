@@ -81,3 +81,14 @@ def test_csv_keeps_spaces_and_quotes(spark, tmp_path):
     got = {r.b: r.a for r in read_csv(spark, str(tmp_path / "t"), schema).collect()}
     assert got == {1: " lead", 2: "trail ", 3: 'say "hi", ok', 4: None, None: None, 6: None, 7: "?",
                    8: "line\nbreak", 9: "Zürich ünïcode"}
+
+
+def test_store_versions_are_immutable(spark, tmp_path):
+    from carelane.sources.store import VersionedTable
+    store = VersionedTable(spark, str(tmp_path / "store"))
+    assert store.read() is None and store.versions() == []
+    v1 = store.write_new(spark.range(0, 5))
+    v2 = store.extend(store.manifest(v1), spark.range(5, 8))
+    assert (v1, v2) == (1, 2) and store.latest_version() == 2
+    assert store.read(1).count() == 5 and store.read().count() == 8
+    assert sorted(r.id for r in store.read().collect()) == list(range(8))
