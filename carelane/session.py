@@ -27,6 +27,24 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for a large cluster (about 1,000 executors over tens of terabytes).  Shuffles start
+# wide and adaptive execution coalesces them to about 256 MB per task; scans split at 256 MB;
+# joins whose smaller side measures under 64 MB at run time are broadcast, others sort-merge,
+# and skewed join partitions are split.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.memory.fraction": "0.7",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "carelane", **conf: str) -> SparkSession:
     """Create or reuse a session with the recommended settings plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
