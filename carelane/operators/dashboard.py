@@ -10,11 +10,16 @@ with map-side partial aggregation; the two top-k panels plan as a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelane.functions.numeric import percent_half_up, round_half_up
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 # The five drugs of the medication panel, in panel order.
 PANEL_MEDICATIONS = ["metformin", "glipizide", "glyburide", "pioglitazone", "rosiglitazone"]
 
@@ -145,10 +150,10 @@ def daily_readmissions(scored: DataFrame, days: int = 30) -> DataFrame:
     Only rows of those days are aggregated; the calendar of all days, empty
     ones included, comes from ``sequence`` over the latest date.
     """
-    latest_day = F.to_date(scored.select(F.max("timestamp")).scalar())
+    latest_day = utc_date(scored.select(F.max("timestamp")).scalar())
     first_day = F.date_sub(latest_day, days - 1)
     daily = (
-        scored.withColumn("day", F.to_date("timestamp"))
+        scored.withColumn("day", utc_date(F.col("timestamp")))
         .filter(F.col("day") >= first_day)
         .groupBy("day")
         .agg(
@@ -198,7 +203,7 @@ def score_drift(scored: DataFrame) -> DataFrame:
     """Per UTC day: rows, mean class-1 probability of the scored rows, and the unscored share."""
     valid = F.col("prediction") != -1
     return (
-        scored.groupBy(F.to_date("timestamp").alias("day"))
+        scored.groupBy(utc_date(F.col("timestamp")).alias("day"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.avg(F.when(valid, F.col("proba_1").cast("double"))).alias("mean_proba"),
