@@ -20,7 +20,8 @@ from tokenizers import Tokenizer
 from carelane.llm.frames import slices
 
 WINDOW = 4096
-SLICE_BYTES = 24_000_000
+BLOCK_BYTES = 24_000_000  # of text packed together
+ENCODE_BYTES = 6_000_000  # of text tokenized at once
 WORDS_AT_ONCE = 64
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
 
@@ -125,7 +126,9 @@ class WordTokenizer:
             sequence[0::2], sequence[1::2] = np.array(first)[used], np.array(second)[used]
         counts = sizes[sequence]
         total = np.concatenate([[0], np.cumsum(counts)])
-        flat = table[np.repeat(begins[sequence] - total[:-1], counts) + np.arange(total[-1])]
+        where = np.repeat((begins[sequence] - total[:-1]).astype(np.int32), counts)
+        where += np.arange(total[-1], dtype=np.int32)
+        flat = table[where]
         word_bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
         return flat, total[2 * word_bounds]
 
@@ -151,11 +154,11 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, size: int = WINDOW, d
         encoder = WordTokenizer(tokenizer)
         sequence = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES):
-                flat, bounds = encoder.encode(part.column(1))
-                ids = np.insert(flat, bounds[1:], np.uint32(end_id)).astype("<u4")
-                bounds = bounds + np.arange(len(bounds))
-                totals = np.diff(bounds)
+            for part in slices(batch, "text", BLOCK_BYTES):
+                encoded = [encoder.encode(few.column(1)) for few in slices(part, "text", ENCODE_BYTES)]
+                ids = np.concatenate([np.insert(flat, bounds[1:], np.uint32(end_id)) for flat, bounds in encoded]).astype("<u4", copy=False)
+                totals = np.concatenate([np.diff(bounds) for _, bounds in encoded]) + 1
+                bounds = np.concatenate([[0], np.cumsum(totals)])
                 pieces = -(-totals // size)
                 doc = np.repeat(np.arange(len(totals)), pieces)
                 start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * size

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelane.llm import credentials, language, mixing, packing, pii, simhash
+from carelane.llm import bm25, credentials, language, mixing, neighbours, packing, pii, quality, simhash, toxicity
 from carelane.llm.frames import balanced_sample, held_out
 from carelane.llm.spans import counted, written
 from carelane.sources.tables import read_table
@@ -54,3 +54,42 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     return _span_digest(pii.scan_personal_data(read_table(spark, folder, "documents")), pii.KINDS[:4], pii.KINDS)
+
+
+SAMPLE_PER_CLASS = 2000
+
+
+def _labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> tuple[list[str], list[int], float]:
+    """Texts and labels of a bounded sample to learn from, and the share of label 1 among all that may be learned from."""
+    share = labels.where(~held_out("doc_id")).agg(F.avg(label)).first()[0] or 0.0
+    chosen = balanced_sample(labels, label, SAMPLE_PER_CLASS).select("doc_id", label)
+    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", label).toPandas().sort_values("doc_id")
+    return [t or "" for t in rows["text"]], rows[label].tolist(), share
+
+
+def _decided(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic; the model learns from about 2,000 labelled documents of each class."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.learn(*_labelled_texts(docs, read_table(spark, folder, "labels"), "toxic"))
+    return _decided(toxicity.score_toxicity(docs, model), 0.5)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality; the model learns from about 2,000 labelled documents of each class."""
+    docs = read_table(spark, folder, "documents")
+    model = quality.learn(*_labelled_texts(docs, read_table(spark, folder, "labels"), "quality"))
+    return _decided(quality.score_quality(docs, model), 0.3)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match every fiftieth document's most telling words best."""
+    return bm25.similar_documents(read_table(spark, folder, "documents"), F.col("doc_id") % 50 == 0, k=10)
