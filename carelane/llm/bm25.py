@@ -22,7 +22,7 @@ from carelane.llm.words import distinct_words
 from carelane.session import work_root
 
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 32_000_000
 BLOCK_LOG2 = 6  # documents per block: 64
 QUERY_BLOCK = 8192
 SIGNS = ".,;:!?\"'()[]{}<>*&%$#|-_"
@@ -77,18 +77,23 @@ class Postings:
         self.greatest = max(self.maxima)
 
 
-def block_max_wand(lists: list[tuple[Postings, float]], k: int, skip: int = -1) -> list[tuple[float, int]]:
+def block_max_wand(lists: list[tuple[Postings, float]], k: int, skip: int = -1, floor: float = 0.0) -> list[tuple[float, int]]:
     """The ``k`` best places by summed weight (times the term's rarity): ``(-score, place)``, ties to the smaller place.
 
+    Places that score less than ``floor`` may be left out.
+
     Lists advance in order of documents.  The pivot is the first block that can reach the k-th best
     score, going by the lists' greatest weights; it is scored only if the weights of the block itself
     can reach it too.  ``skip`` is a place that takes no part.
     """
+    floor *= 1 - 1e-12  # sums in another order may differ in the last digits
+    if sum(p.greatest * rarity for p, rarity in lists) <= floor:
+        return []
     cursors = [[p.blocks[0], 0, p, rarity] for p, rarity in lists]
     best: list[tuple[float, int]] = []
     while cursors:
         cursors.sort(key=lambda c: c[0])
-        enough = -best[-1][0] * (1 - 1e-12) if len(best) == k else 0.0
+        enough = max(floor, -best[-1][0] * (1 - 1e-12)) if len(best) == k else floor
         reach, pivot = 0.0, None
         for block, _, postings, rarity in cursors:
             reach += postings.greatest * rarity
@@ -113,7 +118,7 @@ def block_max_wand(lists: list[tuple[Postings, float]], k: int, skip: int = -1)
                 part = slice(postings.starts[at], postings.starts[at + 1])
                 scores[postings.places[part] & ((1 << BLOCK_LOG2) - 1)] += postings.weights[part] * rarity
             first = pivot << BLOCK_LOG2
-            found = np.flatnonzero(scores > (enough if len(best) == k else 0))
+            found = np.flatnonzero(scores > enough)
             best = sorted([*best, *((-s, p + first) for s, p in zip(scores[found].tolist(), found.tolist()) if p + first != skip)])[:k]
         for cursor in here:
             cursor[1] += 1
@@ -123,7 +128,16 @@ def block_max_wand(lists: list[tuple[Postings, float]], k: int, skip: int = -1)
     return best
 
 
-def _search_shards(index: DataFrame, queries: dict[int, list[tuple[str, float]]], k: int) -> DataFrame:
+def term_floors(lists: DataFrame, k: int) -> dict[str, float]:
+    """For terms that more than ``k`` documents hold, the weight that ``k`` others than any query reach by that term alone."""
+    greatest = F.slice(F.sort_array("weights", asc=False), 1, k + 1)
+    order = Window.partitionBy("term").orderBy(F.desc("weight"))
+    places = lists.select("term", F.explode(greatest).alias("weight")).withColumn("place", F.row_number().over(order))
+    rows = places.where(F.col("place") <= k + 1).groupBy("term").agg(F.min("weight").alias("weight"), F.count("*").alias("n"))
+    return {r.term: r.weight for r in rows.where(F.col("n") > k).select("term", "weight").toPandas().itertuples()}
+
+
+def _search_shards(index: DataFrame, queries: dict[int, list[tuple[str, float]]], floors: dict[int, float], k: int) -> DataFrame:
     """Each shard's ``k`` best documents of each query, among the postings given."""
     by_term: dict[str, list[int]] = {}
     for query, wanted in queries.items():
@@ -140,7 +154,7 @@ def _search_shards(index: DataFrame, queries: dict[int, list[tuple[str, float]]]
         for query in sorted({q for t in here for q in by_term.get(t, ())}):
             own = int(np.searchsorted(ids, query))
             own = own if own < len(ids) and ids[own] == query else -1
-            best = block_max_wand([(here[t], w) for t, w in queries[query] if t in here], k, own)
+            best = block_max_wand([(here[t], w) for t, w in queries[query] if t in here], k, own, floors[query])
             found += [(query, int(ids[place]), -score) for score, place in best]
         columns = list(zip(*found)) or [(), (), ()]
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "doc_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})
@@ -181,7 +195,8 @@ def similar_documents(docs: DataFrame, is_query: Column, k: int = 10, query_size
     build_index(rows, totals["words"] / totals["documents"]).write.parquet(folder)
     index = spark.read.parquet(folder)
     held = F.sum(F.size("docs"))
-    rarity = index.groupBy("term").agg(F.log(1 + (totals["documents"] - held + 0.5) / (held + 0.5)).alias("rarity"))
+    rarity = (index.groupBy("term").agg(held.alias("held")).where("held > 1")  # a word of one document finds no other
+              .select("term", F.log(1 + (totals["documents"] - F.col("held") + 0.5) / (F.col("held") + 0.5)).alias("rarity")))
     asked = docs.where(is_query).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).where("doc_id is not null")
     wanted = checkpointed(query_terms(asked, rarity, query_size))
     blocks = max(1, -(-wanted.select("query_id").distinct().count() // QUERY_BLOCK))
@@ -193,7 +208,9 @@ def similar_documents(docs: DataFrame, is_query: Column, k: int = 10, query_size
             queries.setdefault(row.query_id, []).append((row.term, row.rarity))
         # at most QUERY_BLOCK times query_size terms, so they may be sent to every task
         lists = index.join(F.broadcast(some.select("term").distinct()), "term", "left_semi")
-        best = checkpointed(_search_shards(lists, queries, k))
+        reached = term_floors(lists, k)
+        floors = {query: max(reached.get(t, 0.0) * w for t, w in asks) for query, asks in queries.items()}
+        best = checkpointed(_search_shards(lists, queries, floors, k))
         found = best if found is None else found.union(best)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

@@ -23,6 +23,7 @@ WINDOW = 4096
 BLOCK_BYTES = 24_000_000  # of text packed together
 ENCODE_BYTES = 6_000_000  # of text tokenized at once
 WORDS_AT_ONCE = 64
+SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII punctuation but the apostrophe, which can begin a contraction
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
 
 
@@ -88,42 +89,47 @@ class WordTokenizer:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and the number of each text's."""
+        ids = [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([*ids, np.zeros(0, np.uint32)]), np.array([len(i) for i in ids], dtype=np.int64)
 
-    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
-        out: list[np.ndarray] = []
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode``, for purely alphabetic words."""
         runs = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
-        for run, ids in zip(runs, self._encode([" ".join(r) for r in runs])):
+        flat, sizes = self._encode([" ".join(run) for run in runs])
+        parts = []
+        for run, ids in zip(runs, np.split(flat, np.cumsum(sizes)[:-1])):
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             exact = len(ends) == len(run) and ends[-1] == len(ids)
-            out += np.split(ids, ends[:-1]) if exact else self._encode(run)
-        return out
+            parts.append((ids, np.diff(ends, prepend=0)) if exact else self._encode(run))
+        return (np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])) if parts else self._encode([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text's begin (with a last entry for the end)."""
         words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
         coded = words.flatten().dictionary_encode()
-        units: dict[str, int] = {}
+        plain: dict[str, int] = {}
+        other: dict[str, int] = {"": 0}
         first, second = [], []
         for word in coded.dictionary.to_pylist():
-            # a word and one ASCII sign after it are separate units for the tokenizer's split rule
-            cut = len(word) - 1 if word[:-1].isalpha() and word[-1].isascii() and not word[-1].isalpha() else len(word)
-            first.append(units.setdefault(word[:cut], len(units)))
-            second.append(units.setdefault(word[cut:], len(units)))
-        names = list(units)
-        plain = [i for i, name in enumerate(names) if name.isalpha()]
-        other = [i for i, name in enumerate(names) if not name.isalpha()]
-        ids: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(names)
-        for where, found in ((plain, self._encode_words([names[i] for i in plain])), (other, self._encode([names[i] for i in other]))):
-            for i, one in zip(where, found):
-                ids[i] = one
-        sizes = np.array([len(x) for x in ids], dtype=np.int64)
-        begins, table = np.cumsum(sizes) - sizes, np.concatenate([*ids, np.zeros(0, np.uint32)])
+            core = word.rstrip(SIGNS)  # the tokenizer's split rule keeps a run of signs apart from letters
+            if core.isalpha():
+                first.append(plain.setdefault(core, len(plain)))
+                second.append(other.setdefault(word[len(core):], len(other)))
+            else:
+                first.append(-1)
+                second.append(other.setdefault(word, len(other)))
+        parts = self._encode_words(list(plain)), self._encode(list(other))
+        table, sizes = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+        begins = np.cumsum(sizes) - sizes
+        nothing = len(plain)  # the empty unit
+        first = np.where(np.array(first, dtype=np.int64) < 0, nothing, first).astype(np.int64)
+        second = np.array(second, dtype=np.int64) + len(plain)
         used = coded.indices.to_numpy(zero_copy_only=False)
         sequence = np.empty(2 * len(used), dtype=np.int64)
         if len(used):
-            sequence[0::2], sequence[1::2] = np.array(first)[used], np.array(second)[used]
+            sequence[0::2], sequence[1::2] = first[used], second[used]
         counts = sizes[sequence]
         total = np.concatenate([[0], np.cumsum(counts)])
         where = np.repeat((begins[sequence] - total[:-1]).astype(np.int32), counts)
