@@ -56,9 +56,10 @@ def build_index(docs: DataFrame, average: float) -> DataFrame:
                 weight = count * (SATURATION + 1) / (count + norm[text])
                 starts = np.append(np.flatnonzero(np.diff(term, prepend=-1)), len(term)).astype(np.int32)
                 ids = part.column(0).to_numpy(zero_copy_only=False)[text]
-                shards = pa.array(np.full(len(names), shard))
+                used = names.take(pa.array(term[starts[:-1]]))
+                shards = pa.array(np.full(len(used), shard))
                 yield pa.RecordBatch.from_arrays(
-                    [shards, names, pa.ListArray.from_arrays(starts, pa.array(ids)), pa.ListArray.from_arrays(starts, pa.array(weight))],
+                    [shards, used, pa.ListArray.from_arrays(starts, pa.array(ids)), pa.ListArray.from_arrays(starts, pa.array(weight))],
                     ["shard", "term", "docs", "weights"])
                 shard += 1
 

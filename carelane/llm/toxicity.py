@@ -25,6 +25,7 @@ HIDDEN = 8
 SLOTS_LOG2 = 18
 GRAM = 5
 FOLDS = 4
+PRIOR_COUNT = 3  # documents of each class assumed for every word, so that rare ones prove little
 SIGNS = ".,;:!?\"'()[]{}<>*&%$#|-_"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -110,7 +111,7 @@ def log_ratios(pairs: np.ndarray, toxic: np.ndarray, chosen: np.ndarray) -> np.n
     bad, good = ((toxic == v) & chosen for v in (1, 0))
     count = [np.bincount(slots[kind[text]], minlength=1 << SLOTS_LOG2) for kind in (bad, good)]
     scale = bad.sum() / max(1, good.sum())
-    return np.log((count[0] + 1) / (count[1] * scale + 1)).astype(np.float32)
+    return np.log((count[0] + PRIOR_COUNT) / (count[1] * scale + PRIOR_COUNT)).astype(np.float32)
 
 
 @dataclass
