@@ -20,8 +20,9 @@ from tokenizers import Tokenizer
 from carelane.llm.frames import slices
 
 WINDOW = 4096
-BLOCK_BYTES = 24_000_000  # of text packed together
-ENCODE_BYTES = 6_000_000  # of text tokenized at once
+BLOCK_BYTES = 12_000_000  # of text packed together
+ENCODE_BYTES = 4_000_000  # of text tokenized at once
+TEXTS_AT_ONCE = 256  # in a call of the tokenizer, whose results are large
 WORDS_AT_ONCE = 64
 SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII punctuation but the apostrophe, which can begin a contraction
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
@@ -91,7 +92,8 @@ class WordTokenizer:
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the number of each text's."""
-        ids = [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = [np.array(e.ids, dtype=np.uint32) for at in range(0, len(texts), TEXTS_AT_ONCE)
+               for e in self.tokenizer.encode_batch_fast(texts[at:at + TEXTS_AT_ONCE], add_special_tokens=False)]
         return np.concatenate([*ids, np.zeros(0, np.uint32)]), np.array([len(i) for i in ids], dtype=np.int64)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
