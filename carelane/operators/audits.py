@@ -18,6 +18,8 @@ def duplicate_scored_rows(scored: DataFrame) -> DataFrame:
     task, never one large group.
     """
     cols = [F.col(f"`{c}`") for c in scored.columns]
+    # as text, so that 0.0 and -0.0 differ
+    cols += [F.col(f"`{c}`").cast("string").alias(f"{c}_text") for c, t in scored.dtypes if t in ("float", "double")]
     per_row = scored.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     per_ts = per_row.groupBy("timestamp").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")

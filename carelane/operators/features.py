@@ -32,12 +32,25 @@ def _filled_text(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(MISSING_TEXT))
 
 
+def _moments(column: str) -> tuple[Column, Column]:
+    """Mean and population deviation of a count feature, NULL as 0.
+
+    Both come from exact integer sums, so they are the same to the last digit however the rows are
+    dealt out.
+    """
+    x = F.coalesce(F.col(column).cast("decimal(19,0)"), F.lit(0).cast("decimal(19,0)"))
+    n, total, squares = F.count(F.lit(1)).cast("double"), F.sum(x), F.sum((x * x).cast("decimal(28,0)"))
+    mean = total.cast("double") / n
+    spread = F.count(F.lit(1)).cast("decimal(10,0)") * squares.cast("decimal(27,0)") - (total * total).cast("decimal(38,0)")
+    return mean, F.sqrt(spread.cast("double")) / n
+
+
 def fit_standard_scaler(history: DataFrame, columns=SCALED_FEATURES) -> DataFrame:
     """(column_name, mean, std) with the population deviation; NULL counts as 0."""
     aggs = []
     for c in columns:
-        x = _filled_number(c)
-        aggs += [F.avg(x).alias(f"{c}__mean"), F.stddev_pop(x).alias(f"{c}__std")]
+        mean, deviation = _moments(c)
+        aggs += [mean.alias(f"{c}__mean"), deviation.alias(f"{c}__std")]
     wide = history.agg(*aggs)
     rows = ", ".join(f"'{c}', `{c}__mean`, `{c}__std`" for c in columns)
     return wide.selectExpr(f"stack({len(columns)}, {rows}) as (column_name, mean, std)")
@@ -74,8 +87,8 @@ class FeatureModel:
         """
         aggs = []
         for c in SCALED_FEATURES:
-            x = f"coalesce(CAST({quote_ident(c)} AS DOUBLE), 0.0D)"
-            aggs += [F.expr(f"avg({x})").alias(f"m__{c}"), F.expr(f"stddev_pop({x})").alias(f"s__{c}")]
+            mean, deviation = _moments(c)
+            aggs += [mean.alias(f"m__{c}"), deviation.alias(f"s__{c}")]
         for c in TEXT_FEATURES:
             aggs.append(F.expr(f"collect_set(coalesce({quote_ident(c)}, '{MISSING_TEXT}'))").alias(f"c__{c}"))
         row = history.agg(*aggs).first()
@@ -123,18 +136,22 @@ def assemble_features(history: DataFrame, model: FeatureModel | None = None) ->
 
 
 def split_column(seed: int = SPLIT_SEED, test_share: float = TEST_SHARE) -> Column:
-    """``train`` or ``test`` from a seeded hash of the row's content.
+    """``train`` or ``test`` from a seeded hash of a history row as it is stored.
 
-    The assignment depends only on the seed and the row, never on
-    partitioning or reruns.  It is not stratified.
+    The assignment depends only on the seed and the row, never on other rows, partitioning or
+    reruns.  It is not stratified.
     """
-    h = F.xxhash64(F.lit(seed), F.col("patient_nbr"), F.col("readmitted"), F.col("features"))
+    h = F.xxhash64(F.lit(seed), F.col("patient_nbr"), F.col("readmitted"), *[F.col(c) for c in FEATURES])
     bucket = F.pmod(h, F.lit(_SPLIT_BUCKETS))
     return F.when(bucket < int(test_share * _SPLIT_BUCKETS), F.lit("test")).otherwise(F.lit("train"))
 
 
-def train_test_split(assembled: DataFrame, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE) -> DataFrame:
-    return assembled.withColumn("split", split_column(seed, test_share))
+def train_test_split(history: DataFrame, model: FeatureModel | None = None, seed: int = SPLIT_SEED,
+                     test_share: float = TEST_SHARE) -> DataFrame:
+    """The rows of ``assemble_features`` with their part of the split."""
+    model = model or FeatureModel.fit(history)
+    labelled = history.filter(F.col("readmitted").isin(0, 1)).withColumn("split", split_column(seed, test_share))
+    return model.transform(labelled).select("patient_nbr", "readmitted", "features", "split")
 
 
 def split_sizes(split: DataFrame) -> DataFrame:

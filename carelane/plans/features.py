@@ -33,12 +33,12 @@ def assemble_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
     """Each labelled feature row assigned to the seeded 70/30 split."""
-    return fe.train_test_split(fe.assemble_features(_history(spark, tables)))
+    return fe.train_test_split(_history(spark, tables))
 
 
 def split_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """Rows and feature count of the train and test splits."""
-    return fe.split_sizes(fe.train_test_split(fe.assemble_features(_history(spark, tables))))
+    return fe.split_sizes(fe.train_test_split(_history(spark, tables)))
 
 
 # DuckDB statements of the same results, over views named like the tables.

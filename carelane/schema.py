@@ -73,6 +73,10 @@ CLEANED_SCHEMA = T.StructType(
 HISTORY_COLUMNS = CLEANED_COLUMNS + ["readmitted"]
 SCORE_COLUMNS = ["timestamp", "prediction", "proba_0", "proba_1"]
 SCORED_COLUMNS = CLEANED_COLUMNS + SCORE_COLUMNS
+SCORED_SCHEMA = T.StructType(CLEANED_SCHEMA.fields + [
+    T.StructField("timestamp", T.TimestampType()), T.StructField("prediction", T.IntegerType()),
+    T.StructField("proba_0", T.FloatType()), T.StructField("proba_1", T.FloatType()),
+])
 
 MISSING_TEXT = "unknown"
 

@@ -10,7 +10,6 @@ private folder, so tests and single-machine runs work unconfigured.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -58,27 +57,26 @@ def build_session(master: str | None = None, app_name: str = "carelane", **conf:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The folder below which jobs keep durable state.
+    """The folder below which jobs keep durable state: the setting ``spark.checkpoint.dir`` itself.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set and the session runs in local mode, a new private
-    folder is made and registered as the checkpoint folder.  On a cluster
-    the setting is required, since a machine-local folder would not survive
-    the loss of an executor.
+    Spark checkpoints into a new random subfolder of it in every session, so state must not be kept
+    there.  When the setting is missing and the session runs in local mode, a new private folder is
+    made.  On a cluster the setting is required, since a machine-local folder would not survive the
+    loss of an executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running carelane jobs")
-    folder = tempfile.mkdtemp(prefix="carelane-")
-    sc.setCheckpointDir(folder)
-    return (sc.getCheckpointDir() or folder).rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not folder:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running carelane jobs")
+        folder = _PRIVATE_FOLDERS.setdefault(sc.applicationId, "") or tempfile.mkdtemp(prefix="carelane-")
+        _PRIVATE_FOLDERS[sc.applicationId] = folder
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+_PRIVATE_FOLDERS: dict[str, str] = {}
 
 
 def state_dir(spark: SparkSession, job: str, *keys: str) -> str:
@@ -107,32 +105,3 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
-
-
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: a temporary name, then a rename."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{os.getpid()}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
-
-
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """Read a small text file written by ``write_text_file``; None if absent."""
-    if not path_exists(spark, path):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(hpath)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()

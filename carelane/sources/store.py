@@ -1,26 +1,14 @@
-"""A versioned table built from immutable parts.
+"""A table kept in versions: one Parquet folder per version, never changed once written.
 
-Spark cannot safely overwrite a path it is still reading, and a training
-history must never be replaced in place.  Each version is a manifest — a
-small JSON file listing Parquet folders — and reading a version reads the
-union of its parts.  A new version either writes its whole content as one
-new part, or extends an earlier version (or an outside table) with just the
-rows it adds, so merging feedback into a large history writes only the new
-rows.  Parts are written once under ``<root>/parts/`` and never modified;
-``_LATEST`` names the newest complete version and is replaced only after
-its manifest is written, so a reader never sees a half-written version.
+Spark marks a folder as complete when its job has ended, so a version that a stopped job left
+half-written is not seen, and its number is not used again.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from carelane.session import list_dir, read_text_file, write_text_file
-
-_POINTER = "_LATEST"
+from carelane.session import list_dir, path_exists
 
 
 class VersionedTable:
@@ -28,42 +16,25 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _path(self, version: int) -> str:
+        return f"{self.root}/v{version:06d}"
+
+    def _begun(self) -> list[int]:
+        return sorted(int(n[1:]) for n in list_dir(self.spark, self.root) if n[:1] == "v" and n[1:].isdigit())
+
     def versions(self) -> list[int]:
-        names = list_dir(self.spark, f"{self.root}/versions")
-        return sorted(int(n[1:-5]) for n in names if n.startswith("v") and n.endswith(".json"))
+        return [v for v in self._begun() if path_exists(self.spark, f"{self._path(v)}/_SUCCESS")]
 
     def latest_version(self) -> int | None:
-        text = read_text_file(self.spark, f"{self.root}/{_POINTER}")
-        return int(text.strip()) if text and text.strip() else None
-
-    def manifest(self, version: int) -> list[str]:
-        text = read_text_file(self.spark, f"{self.root}/versions/v{version:06d}.json")
-        if text is None:
-            raise FileNotFoundError(f"version {version} of {self.root} does not exist")
-        return json.loads(text)["parts"]
+        return max(self.versions(), default=None)
 
     def read(self, version: int | None = None) -> DataFrame | None:
+        """A version's rows, by default the latest one's; None if there is none."""
         version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(*self.manifest(version))
-
-    def _write_part(self, df: DataFrame) -> str:
-        path = f"{self.root}/parts/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
-
-    def _publish(self, parts: list[str]) -> int:
-        existing = self.versions()
-        version = (max(existing) + 1) if existing else 1
-        write_text_file(self.spark, f"{self.root}/versions/v{version:06d}.json", json.dumps({"parts": parts}))
-        write_text_file(self.spark, f"{self.root}/{_POINTER}", str(version))
-        return version
+        return None if version is None else self.spark.read.parquet(self._path(version))
 
     def write_new(self, df: DataFrame) -> int:
-        """Write ``df`` as the whole content of the next version."""
-        return self._publish([self._write_part(df)])
-
-    def extend(self, base_parts: list[str], added: DataFrame) -> int:
-        """The next version: the parts of ``base_parts`` plus ``added`` written as one new part."""
-        return self._publish(list(base_parts) + [self._write_part(added)])
+        """Write ``df`` as the next version and return its number."""
+        version = max(self._begun(), default=0) + 1
+        df.write.mode("errorifexists").parquet(self._path(version))
+        return version

@@ -42,6 +42,20 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def stream_key(spark: SparkSession, folder: str, name: str) -> str:
+    """What names the state of a stream over table ``name``.
+
+    A table stored as one file can be replaced under the same name.  Its length and time of change
+    are part of the key, so the new file is read from its start instead of being taken for done.
+    """
+    path = table_path(folder, name)
+    if is_directory(spark, path):
+        return path
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(file)
+    return f"{path}:{status.getLen()}:{status.getModificationTime()}"
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` as a streaming source of appended Parquet files.
 

@@ -73,3 +73,9 @@ def test_split_share_and_stability(spark, sf_small):
     assert split.exceptAll(again).count() == 0
     sizes = {r.split: (r.rows, r.features) for r in pf.split_sizes(spark, sf_small).collect()}
     assert sizes["train"][0] + sizes["test"][0] == n and sizes["test"][1] == 41
+
+
+def test_split_and_features_do_not_depend_on_partitioning(spark, sf_small):
+    history = spark.read.parquet(f"{sf_small}/readmission_history.parquet")
+    first, *others = [sorted(map(str, fe.train_test_split(history.repartition(n, "age")).collect())) for n in (1, 3, 8)]
+    assert all(other == first for other in others)

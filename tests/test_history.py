@@ -88,7 +88,7 @@ def test_store_versions_are_immutable(spark, tmp_path):
     store = VersionedTable(spark, str(tmp_path / "store"))
     assert store.read() is None and store.versions() == []
     v1 = store.write_new(spark.range(0, 5))
-    v2 = store.extend(store.manifest(v1), spark.range(5, 8))
+    v2 = store.write_new(store.read(v1).union(spark.range(5, 8)))
     assert (v1, v2) == (1, 2) and store.latest_version() == 2
     assert store.read(1).count() == 5 and store.read().count() == 8
     assert sorted(r.id for r in store.read().collect()) == list(range(8))

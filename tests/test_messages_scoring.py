@@ -133,3 +133,21 @@ def test_scoring_matches_sql(spark, data_root, folder_name, name):
 def test_scoring_is_jvm_only(spark, sf_small):
     plan = ps.score_history_batch(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BroadcastHashJoin" not in plan and "Exchange" not in plan
+
+
+def test_only_a_single_object_is_decoded(spark):
+    right = ['{"race":"a"}', ' {"race":"a","ward":[1,{"b":2}]} ', '{"race":"a","discharge_disposition_id":3.0}']
+    wrong = ['{"race":"a"} x', '{"race":"a"}{"race":"b"}', '{"race":"a"},{"race":"b"}', "{'race':'a'}", '[{"race":"a"}]', '{"race":"a"}]', '{"race":"a"', "", "null", "1"]
+    rows = [(i, bytearray(v.encode())) for i, v in enumerate([*right, *wrong])] + [(99, bytearray(b'{"race":"\xff"}')), (100, None)]
+    messages = spark.createDataFrame(rows, "message_id long, value binary")
+    assert {r.message_id for r in msg.decode_messages(messages).where("race = 'a'").collect()} == {0, 1, 2}
+    logged = messages.selectExpr("*", "0 AS topic_partition", "timestamp'2025-01-01' AS arrival_ts")
+    reasons = {r.message_id: r.reason for r in msg.classify_messages(logged).collect()}
+    assert reasons == {0: "no_discharge_id", 1: "no_discharge_id", 2: "no_discharge_id",
+                       **{i: "not_json_object" for i in [*range(3, 13), 99, 100]}}
+
+
+def test_quoted_nan_text_is_kept(spark):
+    rows = [(1, bytearray(b'{"race":NaN}')), (2, bytearray(b'{"race":"\\"NaN\\""}'))]
+    decoded = msg.decode_messages(spark.createDataFrame(rows, "message_id long, value binary"))
+    assert {r.message_id: r.race for r in decoded.collect()} == {1: None, 2: '"NaN"'}
