@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,6 +27,14 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterat
         start = stop
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, since an executor keeps its Python workers for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
+
 def map_texts(df: DataFrame, text: str, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``function`` to every slice of ``df``; memory stays bounded however the rows are dealt out."""
 
@@ -33,6 +42,7 @@ def map_texts(df: DataFrame, text: str, function: Callable[[pa.RecordBatch], pa.
         for batch in batches:
             for part in slices(batch, text):
                 yield function(part)
+            return_memory()
 
     return df.mapInArrow(run, schema)
 

@@ -7,7 +7,8 @@ windows; the remaining pieces, longest first, each go to the open window that th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from carelane.llm.frames import slices
+from carelane.llm.frames import return_memory, slices
 
 WINDOW = 4096
 BLOCK_BYTES = 12_000_000  # of text packed together
 ENCODE_BYTES = 4_000_000  # of text tokenized at once
+MOST_KNOWN = 200_000
 TEXTS_AT_ONCE = 256  # in a call of the tokenizer, whose results are large
 WORDS_AT_ONCE = 64
 SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII punctuation but the apostrophe, which can begin a contraction
@@ -77,15 +79,35 @@ def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, in
     return window, offset, used
 
 
+class KnownWords:
+    """Words encoded so far, with their ids one after another."""
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self.encode = encode
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def number(self, word: str) -> int:
+        return self.numbers.setdefault(word, len(self.numbers))
+
+    def encode_new(self) -> None:
+        ids, sizes = self.encode(list(islice(self.numbers, len(self.sizes), None)))
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+
+
 class WordTokenizer:
     """Token ids of many texts at once, for tokenizers that never join characters across white space.
 
-    Words recur, so each distinct word of a slice is encoded once.  Purely alphabetic words are
+    Words recur, so each distinct word is encoded once, until too many are known and all are forgotten.  Purely alphabetic words are
     encoded many to a call and told apart by the ids that end a word.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.plain, self.other = KnownWords(self._encode_words), KnownWords(self._encode)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -111,23 +133,24 @@ class WordTokenizer:
         """All ids one after another, and where each text's begin (with a last entry for the end)."""
         words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
         coded = words.flatten().dictionary_encode()
-        plain: dict[str, int] = {}
-        other: dict[str, int] = {"": 0}
-        first, second = [], []
+        for known in (self.plain, self.other):
+            if len(known.numbers) > MOST_KNOWN:
+                known.clear()
+        nothing = self.other.number("")
+        core_number, rest_number = [], []
         for word in coded.dictionary.to_pylist():
             core = word.rstrip(SIGNS)  # the tokenizer's split rule keeps a run of signs apart from letters
-            if core.isalpha():
-                first.append(plain.setdefault(core, len(plain)))
-                second.append(other.setdefault(word[len(core):], len(other)))
-            else:
-                first.append(-1)
-                second.append(other.setdefault(word, len(other)))
-        parts = self._encode_words(list(plain)), self._encode(list(other))
-        table, sizes = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+            if not core.isalpha():
+                core = ""
+            core_number.append(self.plain.number(core) if core else -1)
+            rest_number.append(self.other.number(word[len(core):]))
+        for known in (self.plain, self.other):
+            known.encode_new()
+        offset = len(self.plain.sizes)
+        table, sizes = np.concatenate([self.plain.ids, self.other.ids]), np.concatenate([self.plain.sizes, self.other.sizes])
         begins = np.cumsum(sizes) - sizes
-        nothing = len(plain)  # the empty unit
-        first = np.where(np.array(first, dtype=np.int64) < 0, nothing, first).astype(np.int64)
-        second = np.array(second, dtype=np.int64) + len(plain)
+        first, second = np.array(core_number, dtype=np.int64), np.array(rest_number, dtype=np.int64) + offset
+        first[first < 0] = nothing + offset
         used = coded.indices.to_numpy(zero_copy_only=False)
         sequence = np.empty(2 * len(used), dtype=np.int64)
         if len(used):
@@ -184,6 +207,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, size: int = WINDOW, d
                     yield pa.RecordBatch.from_arrays(
                         [columns[0].slice(at, 2048), *[pa.array(c[block], pa.int64()) for c in columns[1:]], tokens],
                         ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tokens"])
+            return_memory()
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     return rows.mapInArrow(run, PIECES)
