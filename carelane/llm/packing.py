@@ -23,7 +23,8 @@ from carelane.llm.frames import return_memory, slices
 WINDOW = 4096
 BLOCK_BYTES = 12_000_000  # of text packed together
 ENCODE_BYTES = 4_000_000  # of text tokenized at once
-MOST_KNOWN = 200_000
+MOST_KNOWN = 120_000
+PIECES_AT_ONCE = 256  # returned to Spark in one batch
 TEXTS_AT_ONCE = 256  # in a call of the tokenizer, whose results are large
 WORDS_AT_ONCE = 64
 SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII punctuation but the apostrophe, which can begin a contraction
@@ -201,11 +202,11 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, size: int = WINDOW, d
                 columns = [part.column(0).take(pa.array(doc[order])), start[order], length[order], totals[doc][order],
                            window[order] + sequence, offset[order]]
                 sequence += used
-                for at in range(0, len(order), 2048):
-                    block = slice(at, at + 2048)
+                for at in range(0, len(order), PIECES_AT_ONCE):
+                    block = slice(at, at + PIECES_AT_ONCE)
                     tokens = pa.array([ids[a:b].tobytes() for a, b in zip(begin[block], ends[block])], pa.binary())
                     yield pa.RecordBatch.from_arrays(
-                        [columns[0].slice(at, 2048), *[pa.array(c[block], pa.int64()) for c in columns[1:]], tokens],
+                        [columns[0].slice(at, PIECES_AT_ONCE), *[pa.array(c[block], pa.int64()) for c in columns[1:]], tokens],
                         ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tokens"])
             return_memory()
 
