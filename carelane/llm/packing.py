@@ -21,9 +21,9 @@ from tokenizers import Tokenizer
 from carelane.llm.frames import return_memory, slices
 
 WINDOW = 4096
-BLOCK_BYTES = 12_000_000  # of text packed together
-ENCODE_BYTES = 4_000_000  # of text tokenized at once
-MOST_KNOWN = 120_000
+BLOCK_BYTES = 8_000_000  # of text packed together
+ENCODE_BYTES = 2_500_000  # of text tokenized at once
+MOST_KNOWN = 60_000
 PIECES_AT_ONCE = 256  # returned to Spark in one batch
 TEXTS_AT_ONCE = 256  # in a call of the tokenizer, whose results are large
 WORDS_AT_ONCE = 64
