@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carelane.session import work_root
 
-SLICE_BYTES = 2_000_000  # numpy's temporary arrays take about fifty times as much
+SLICE_BYTES = 1_000_000  # numpy's temporary arrays take about fifty times as much
 
 
 def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
