@@ -47,6 +47,22 @@ def map_texts(df: DataFrame, text: str, function: Callable[[pa.RecordBatch], pa.
     return df.mapInArrow(run, schema)
 
 
+def text_function(function: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[Column], Column]:
+    """A column function that gets the texts in the same small slices as ``map_texts``.
+
+    It counts as nondeterministic, so that a filter on its result does not compute it twice.
+    """
+
+    @F.arrow_udf(kind)
+    def run(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        out = [function(part.column(0)) for part in slices(batch, "text")]
+        return_memory()
+        return pa.concat_arrays(out) if out else function(texts)
+
+    return run.asNondeterministic()
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and read it from there."""
     work_root(df.sparkSession)

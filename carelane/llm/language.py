@@ -12,12 +12,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelane.llm.frames import map_texts
+from carelane.llm.frames import map_texts, text_function
 
 SLOTS_LOG2 = 20
 PROBES = 3
@@ -148,14 +147,11 @@ def language_of(text: Column, filters: LanguageFilters) -> Column:
     """The language of one text column, as ``identify`` finds it; null where that is undetermined."""
     memo: dict[str, np.ndarray] = {}
 
-    def run(texts: pd.Series) -> pd.Series:
+    def run(texts: pa.Array) -> pa.Array:
         if "letters" not in memo:
             memo["letters"] = letter_table()
-        out: list[str | None] = []
-        for at in range(0, len(texts), 1000):
-            codes, starts = trigrams(texts.iloc[at:at + 1000].tolist(), memo["letters"])
-            best = filters.shares(codes, starts).argmax(axis=1)
-            out += [filters.languages[b] if n else None for b, n in zip(best, np.diff(starts))]
-        return pd.Series(out, dtype=object)
-
-    return F.pandas_udf(run, "string").asNondeterministic()(text)  # so that a filter on the result does not repeat it
+        codes, starts = trigrams(texts.to_pylist(), memo["letters"])
+        best = filters.shares(codes, starts).argmax(axis=1)
+        return pa.array([filters.languages[b] if n else None for b, n in zip(best, np.diff(starts))], pa.string())
+
+    return text_function(run, "string")(text)

@@ -23,7 +23,8 @@ from carelane.llm.frames import return_memory, slices
 WINDOW = 4096
 BLOCK_BYTES = 8_000_000  # of text packed together
 ENCODE_BYTES = 2_500_000  # of text tokenized at once
-MOST_KNOWN = 60_000
+MOST_KNOWN = 250_000
+KEPT_KNOWN = 120_000
 PIECES_AT_ONCE = 256  # returned to Spark in one batch
 TEXTS_AT_ONCE = 256  # in a call of the tokenizer, whose results are large
 WORDS_AT_ONCE = 64
@@ -85,12 +86,15 @@ class KnownWords:
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
-        self.clear()
-
-    def clear(self) -> None:
         self.numbers: dict[str, int] = {}
         self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
+    def forget_latest(self, kept: int) -> None:
+        """Keep the words met first, among which the frequent ones are."""
+        self.numbers = dict(islice(self.numbers.items(), kept))
+        self.sizes = self.sizes[:kept].copy()
+        self.ids = self.ids[:self.sizes.sum()].copy()
+
     def number(self, word: str) -> int:
         return self.numbers.setdefault(word, len(self.numbers))
 
@@ -102,8 +106,8 @@ class KnownWords:
 class WordTokenizer:
     """Token ids of many texts at once, for tokenizers that never join characters across white space.
 
-    Words recur, so each distinct word is encoded once, until too many are known and all are forgotten.  Purely alphabetic words are
-    encoded many to a call and told apart by the ids that end a word.
+    Words recur, so each distinct word is encoded once; when too many are known, the latest are forgotten.
+    Purely alphabetic words are encoded many to a call and told apart by the ids that end a word.
     """
 
     def __init__(self, definition: str):
@@ -136,7 +140,7 @@ class WordTokenizer:
         coded = words.flatten().dictionary_encode()
         for known in (self.plain, self.other):
             if len(known.numbers) > MOST_KNOWN:
-                known.clear()
+                known.forget_latest(KEPT_KNOWN)
         nothing = self.other.number("")
         core_number, rest_number = [], []
         for word in coded.dictionary.to_pylist():

@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelane.llm.frames import map_texts
+from carelane.llm.frames import map_texts, text_function
 
 SPANS = "array<struct<kind:string,start:int,end:int,base:boolean>>"
 ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())]))
@@ -53,11 +52,7 @@ def masked(text: Column, finder: Callable[[str], list[Span]]) -> Column:
                 at = span.end
         return "".join(out) + value[at:]
 
-    @F.pandas_udf("string")
-    def run(texts: pd.Series) -> pd.Series:
-        return texts.map(mask, na_action="ignore")
-
-    return run(text)
+    return text_function(lambda texts: pa.array(map(mask, texts.to_pylist()), pa.string()), "string")(text)
 
 
 def counted(spans: str, kinds: list[str]) -> list[Column]:
