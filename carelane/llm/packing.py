@@ -7,6 +7,7 @@ windows; the remaining pieces, longest first, each go to the open window that th
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 from itertools import islice
 
@@ -21,12 +22,12 @@ from tokenizers import Tokenizer
 from carelane.llm.frames import return_memory, slices
 
 WINDOW = 4096
-BLOCK_BYTES = 8_000_000  # of text packed together
-ENCODE_BYTES = 2_500_000  # of text tokenized at once
+BLOCK_BYTES = 4_000_000  # of text packed together
+ENCODE_BYTES = 1_000_000  # of text tokenized at once
 MOST_KNOWN = 250_000
 KEPT_KNOWN = 120_000
 PIECES_AT_ONCE = 256  # returned to Spark in one batch
-TEXTS_AT_ONCE = 256  # in a call of the tokenizer, whose results are large
+TEXTS_AT_ONCE = 128  # in a call of the tokenizer, whose results are large
 WORDS_AT_ONCE = 64
 SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII punctuation but the apostrophe, which can begin a contraction
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
@@ -187,6 +188,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, size: int = WINDOW, d
     is a definition as ``read_tokenizer`` returns it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and every thread keeps memory of its own
         encoder = WordTokenizer(tokenizer)
         sequence = TaskContext.get().partitionId() << 32
         for batch in batches:
