@@ -1,30 +1,30 @@
-"""Exact best-match search (BM25) over documents, with block-max WAND on the shards of an inverted index.
+"""Exact best-match search (BM25) for whole documents: every query document asks for all of its terms.
 
-Every task that reads documents turns them into shards of postings, whose weights already use the
-corpus-wide average length; rarity is counted over all shards.  So scores from different shards
-compare exactly, and the best of all shards' best are the best of all documents.
+Queries go to the tasks in blocks, and each task reads its documents once for a block.  Terms held by
+many documents are scored as a product of two matrices, the others from lists of the queries that
+ask for them.  Average length and rarity are corpus-wide, so the best of all tasks' best are the
+best of all documents.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelane.llm.frames import checkpointed, map_texts, slices
+from carelane.llm.frames import checkpointed, map_texts, return_memory, slices
 from carelane.llm.words import distinct_words
-from carelane.session import work_root
 
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-SHARD_BYTES = 32_000_000
-BLOCK_LOG2 = 6  # documents per block: 64
-QUERY_BLOCK = 8192
+QUERY_BLOCK = 8192  # queries of a block
+BLOCK_TERMS = 2_000_000  # terms of all queries of a block together
+COMMON_TERMS = 1024  # columns of the matrices
+RUN = 256  # documents scored at once
+ROUNDING = 1e-12  # sums in another order may differ by this share
 SIGNS = ".,;:!?\"'()[]{}<>*&%$#|-_"
 
 
@@ -44,174 +44,153 @@ def _term_counts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.
     return names, pairs >> 32, pairs & 0xFFFFFFFF, count, np.diff(bounds)
 
 
-def build_index(docs: DataFrame, average: float) -> DataFrame:
-    """Postings ``shard, term, docs, weights`` of the columns ``doc_id`` (in ascending order within a list) and ``text``."""
+def term_holders(docs: DataFrame) -> DataFrame:
+    """``term, held, words``: how many documents hold each term; the null term has the number of documents and words."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        names, term, _, _, length = _term_counts(batch.column(1))
+        held = np.append(np.bincount(term, minlength=len(names)), len(length))
+        words = np.append(np.zeros(len(names), np.int64), length.sum())
+        return pa.RecordBatch.from_arrays([pa.array([*names.to_pylist(), None], pa.string()), pa.array(held), pa.array(words)], ["term", "held", "words"])
+
+    counts = map_texts(docs, "text", run, "term string, held long, words long")
+    return counts.groupBy("term").agg(F.sum("held").alias("held"), F.sum("words").alias("words"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for part in slices(batch.sort_by("doc_id"), "text", SHARD_BYTES):
-                names, term, text, count, length = _term_counts(part.column(1))
-                norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length / average)
-                weight = count * (SATURATION + 1) / (count + norm[text])
-                starts = np.append(np.flatnonzero(np.diff(term, prepend=-1)), len(term)).astype(np.int32)
-                ids = part.column(0).to_numpy(zero_copy_only=False)[text]
-                used = names.take(pa.array(term[starts[:-1]]))
-                shards = pa.array(np.full(len(used), shard))
-                yield pa.RecordBatch.from_arrays(
-                    [shards, used, pa.ListArray.from_arrays(starts, pa.array(ids)), pa.ListArray.from_arrays(starts, pa.array(weight))],
-                    ["shard", "term", "docs", "weights"])
-                shard += 1
-
-    return docs.mapInArrow(run, "shard long, term string, docs array<long>, weights array<double>")
-
-
-class Postings:
-    """One term's list in a shard, in blocks of neighbouring documents with their greatest weights."""
-
-    def __init__(self, places: np.ndarray, weights: np.ndarray):
-        self.places, self.weights = places, weights
-        block = places >> BLOCK_LOG2
-        starts = np.flatnonzero(np.diff(block, prepend=-1))
-        self.blocks, self.starts = block[starts].tolist(), [*starts.tolist(), len(places)]
-        self.maxima = np.maximum.reduceat(weights, starts).tolist()
-        self.greatest = max(self.maxima)
-
-
-def block_max_wand(lists: list[tuple[Postings, float]], k: int, skip: int = -1, floor: float = 0.0) -> list[tuple[float, int]]:
-    """The ``k`` best places by summed weight (times the term's rarity): ``(-score, place)``, ties to the smaller place.
-
-    Places that score less than ``floor`` may be left out.
-
-    Lists advance in order of documents.  The pivot is the first block that can reach the k-th best
-    score, going by the lists' greatest weights; it is scored only if the weights of the block itself
-    can reach it too.  ``skip`` is a place that takes no part.
-    """
-    floor *= 1 - 1e-12  # sums in another order may differ in the last digits
-    if sum(p.greatest * rarity for p, rarity in lists) <= floor:
-        return []
-    cursors = [[p.blocks[0], 0, p, rarity] for p, rarity in lists]
-    best: list[tuple[float, int]] = []
-    while cursors:
-        cursors.sort(key=lambda c: c[0])
-        enough = max(floor, -best[-1][0] * (1 - 1e-12)) if len(best) == k else floor
-        reach, pivot = 0.0, None
-        for block, _, postings, rarity in cursors:
-            reach += postings.greatest * rarity
-            if reach > enough:
-                pivot = block
-                break
-        if pivot is None:
-            break
-        bound, here = 0.0, []
-        for cursor in cursors:
-            if cursor[0] > pivot:
-                break
-            postings = cursor[2]
-            while cursor[1] < len(postings.blocks) and postings.blocks[cursor[1]] < pivot:
-                cursor[1] += 1
-            if cursor[1] < len(postings.blocks) and postings.blocks[cursor[1]] == pivot:
-                bound += postings.maxima[cursor[1]] * cursor[3]
-                here.append(cursor)
-        if bound > enough:
-            scores = np.zeros(1 << BLOCK_LOG2)
-            for _, at, postings, rarity in here:
-                part = slice(postings.starts[at], postings.starts[at + 1])
-                scores[postings.places[part] & ((1 << BLOCK_LOG2) - 1)] += postings.weights[part] * rarity
-            first = pivot << BLOCK_LOG2
-            found = np.flatnonzero(scores > enough)
-            best = sorted([*best, *((-s, p + first) for s, p in zip(scores[found].tolist(), found.tolist()) if p + first != skip)])[:k]
-        for cursor in here:
-            cursor[1] += 1
-        for cursor in cursors:
-            cursor[0] = cursor[2].blocks[cursor[1]] if cursor[1] < len(cursor[2].blocks) else -1
-        cursors = [c for c in cursors if c[0] >= 0]
-    return best
-
-
-def term_floors(lists: DataFrame, k: int) -> dict[str, float]:
-    """For terms that more than ``k`` documents hold, the weight that ``k`` others than any query reach by that term alone."""
-    greatest = F.slice(F.sort_array("weights", asc=False), 1, k + 1)
-    order = Window.partitionBy("term").orderBy(F.desc("weight"))
-    places = lists.select("term", F.explode(greatest).alias("weight")).withColumn("place", F.row_number().over(order))
-    rows = places.where(F.col("place") <= k + 1).groupBy("term").agg(F.min("weight").alias("weight"), F.count("*").alias("n"))
-    return {r.term: r.weight for r in rows.where(F.col("n") > k).select("term", "weight").toPandas().itertuples()}
-
-
-def _search_shards(index: DataFrame, queries: dict[int, list[tuple[str, float]]], floors: dict[int, float], k: int) -> DataFrame:
-    """Each shard's ``k`` best documents of each query, among the postings given."""
-    by_term: dict[str, list[int]] = {}
-    for query, wanted in queries.items():
-        for term, _ in wanted:
-            by_term.setdefault(term, []).append(query)
-
-    def run(table: pa.Table) -> pa.Table:
-        lists = table.column("docs").combine_chunks()
-        ids, places = np.unique(lists.flatten().to_numpy(zero_copy_only=False), return_inverse=True)
-        weights = table.column("weights").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
-        here = {t: Postings(places[a:b], weights[a:b]) for t, a, b in zip(table.column("term").to_pylist(), bounds[:-1], bounds[1:])}
-        found: list[tuple[int, int, float]] = []
-        for query in sorted({q for t in here for q in by_term.get(t, ())}):
-            own = int(np.searchsorted(ids, query))
-            own = own if own < len(ids) and ids[own] == query else -1
-            best = block_max_wand([(here[t], w) for t, w in queries[query] if t in here], k, own, floors[query])
-            found += [(query, int(ids[place]), -score) for score, place in best]
-        columns = list(zip(*found)) or [(), (), ()]
-        return pa.table({"query_id": pa.array(columns[0], pa.int64()), "doc_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})
-
-    return index.groupBy("shard").applyInArrow(run, "query_id long, doc_id long, score double")
-
-
-def query_terms(docs: DataFrame, rarity: DataFrame, count: int) -> DataFrame:
-    """The ``count`` most telling terms (frequency times rarity) of each document: ``query_id, term, rarity``."""
+
+def query_terms(docs: DataFrame, rarity: DataFrame, count: int | None = None) -> DataFrame:
+    """The terms of each document, or only the ``count`` most telling (frequency times rarity): ``query_id, term, rarity``."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         names, term, text, times, _ = _term_counts(batch.column(1))
         return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), names.take(pa.array(term)), pa.array(times)], ["query_id", "term", "times"])
 
-    used = map_texts(docs, "text", run, "query_id long, term string, times long").where("term <> ''")
-    order = Window.partitionBy("query_id").orderBy(F.desc(F.col("times") * F.col("rarity")), "term")
-    return used.join(rarity, "term").withColumn("place", F.row_number().over(order)).where(F.col("place") <= count).select("query_id", "term", "rarity")
-
+    used = map_texts(docs, "text", run, "query_id long, term string, times long").where("term <> ''").join(rarity, "term")
+    if count is not None:
+        order = Window.partitionBy("query_id").orderBy(F.desc(F.col("times") * F.col("rarity")), "term")
+        used = used.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
+    return used.select("query_id", "term", "rarity")
+
+
+class QueryBlock:
+    """Queries as numbers: their ids in order, the terms from common to rare, and the queries that ask for each term."""
+
+    def __init__(self, asked: pa.Table):
+        coded = asked.column("term").combine_chunks().dictionary_encode()
+        term = coded.indices.to_numpy()
+        rarity = np.zeros(len(coded.dictionary))
+        rarity[term] = asked.column("rarity").to_numpy()
+        order = np.argsort(rarity, kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        self.terms, self.rarity = coded.dictionary.take(pa.array(order)), rarity[order]
+        self.ids, query = np.unique(asked.column("query_id").to_numpy(), return_inverse=True)
+        by_term = np.argsort(place[term], kind="stable")
+        self.queries = query[by_term]
+        self.bounds = np.searchsorted(place[term][by_term], np.arange(len(order) + 1))
+
+    def matrix(self) -> np.ndarray:
+        """Rarity of the common terms that each query asks for."""
+        common = min(COMMON_TERMS, len(self.terms))
+        out = np.zeros((len(self.ids), common))
+        term = np.repeat(np.arange(common), np.diff(self.bounds[:common + 1]))
+        out[self.queries[:len(term)], term] = self.rarity[term]
+        return out
+
+    def scores(self, matrix: np.ndarray, doc: np.ndarray, term: np.ndarray, weight: np.ndarray, count: int) -> np.ndarray:
+        """Score of each query (row) for each of ``count`` documents, given the weight of each document's terms."""
+        common = term < matrix.shape[1]
+        held = np.zeros((matrix.shape[1], count))
+        held[term[common], doc[common]] = weight[common]
+        doc, term, weight = doc[~common], term[~common], weight[~common]
+        first, asking = self.bounds[term], self.bounds[term + 1] - self.bounds[term]
+        at = np.repeat(first - np.cumsum(asking) + asking, asking) + np.arange(asking.sum())
+        cell = self.queries[at] * count + np.repeat(doc, asking)
+        rare = np.bincount(cell, np.repeat(weight * self.rarity[term], asking), minlength=len(matrix) * count)
+        return matrix @ held + rare.reshape(len(matrix), count)
+
+
+def best_of_each(query: np.ndarray, doc: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """Where the ``k`` best documents of each query are; scores that differ by rounding alone tie, and the smaller id wins."""
+    order = np.lexsort((-score, query))
+    q, s = query[order], score[order]
+    level = np.cumsum((np.diff(q, prepend=-1) != 0) | (np.diff(s, prepend=0) < -ROUNDING * s))
+    order = order[np.lexsort((doc[order], level))]
+    starts = np.flatnonzero(np.diff(q, prepend=-1))
+    place = np.arange(len(q)) - np.repeat(starts, np.diff(np.append(starts, len(q))))
+    return order[place < k]
+
+
+def search(docs: DataFrame, asked: pa.Table, average: float, k: int) -> DataFrame:
+    """The ``k`` best documents of each task for each query of a block: ``query_id, doc_id, score``."""
+    shared = docs.sparkSession.sparkContext.broadcast(QueryBlock(asked))
 
-def similar_documents(docs: DataFrame, is_query: Column, k: int = 10, query_size: int = 16, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block: QueryBlock = shared.value
+        matrix, known = block.matrix(), {t: i for i, t in enumerate(block.terms.to_pylist())}
+        floor = np.zeros(len(block.ids))  # documents must score more to be among the best
+        best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            names, term, text, count, length = _term_counts(part.column(1))
+            weight = count * (SATURATION + 1) / (count + SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length[text] / average))
+            term = np.array([known.get(n, -1) for n in names.to_pylist()], np.int64)[term]
+            order = np.argsort(text, kind="stable")
+            order = order[term[order] >= 0]
+            text, term, weight = text[order], term[order], weight[order]
+            ids = part.column(0).to_numpy()
+            found = [best]
+            for start in range(0, len(ids), RUN):
+                here, those = ids[start:start + RUN], slice(*np.searchsorted(text, [start, start + RUN]))
+                scores = block.scores(matrix, text[those] - start, term[those], weight[those], len(here))
+                own = np.minimum(np.searchsorted(block.ids, here), len(block.ids) - 1)
+                same = np.flatnonzero(block.ids[own] == here)
+                scores[own[same], same] = 0
+                crowded = np.flatnonzero(np.count_nonzero(scores > floor[:, None], axis=1) > k)
+                if len(crowded):
+                    floor[crowded] = np.partition(scores[crowded], -k, axis=1)[:, -k] * (1 - 2 * ROUNDING)
+                query, doc = np.nonzero(scores > floor[:, None])
+                found.append((query, here[doc], scores[query, doc]))
+            query, doc, score = map(np.concatenate, zip(*found))
+            kept = best_of_each(query, doc, score, k)
+            best = query[kept], doc[kept], score[kept]
+            full = np.bincount(best[0], minlength=len(floor)) == k
+            least = np.full(len(floor), np.inf)
+            np.minimum.at(least, best[0], best[2])
+            floor[full] = np.maximum(floor[full], least[full] * (1 - 2 * ROUNDING))
+        yield pa.RecordBatch.from_arrays([pa.array(block.ids[best[0]]), pa.array(best[1]), pa.array(best[2])], ["query_id", "doc_id", "score"])
+        return_memory()
+
+    found = checkpointed(docs.mapInArrow(run, "query_id long, doc_id long, score double"))
+    shared.destroy()
+    return found
+
+
+def similar_documents(docs: DataFrame, is_query: Column, k: int = 10, query_size: int | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The ``k`` best other documents for each query document: ``query_id, rank, doc_id, score``.
 
-    A query document asks for its ``query_size`` most telling terms, chosen from its whole text; the
-    search for these is exact.  Ties go to the smaller id.  Null and empty texts find nothing and are
-    not found; rows without an id take no part, and ids should not repeat.
+    A query document asks for every distinct term of its whole text, or for the ``query_size`` most
+    telling ones where that is given; the search is exact.  Ties go to the smaller id.  Null and empty
+    texts find nothing and are not found; rows without an id take no part, and ids should not repeat.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).where("doc_id is not null")
-
-    def lengths(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, _, bounds = distinct_words(batch.column(1))
-        return pa.RecordBatch.from_arrays([pa.array([len(bounds) - 1]), pa.array([int(bounds[-1])])], ["documents", "words"])
-
-    totals = map_texts(rows, "text", lengths, "documents long, words long").agg(F.sum("documents").alias("documents"), F.sum("words").alias("words")).first()
-    if not totals["words"]:
+    columns = F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")
+    rows = docs.select(*columns).where("doc_id is not null")
+    holders = checkpointed(term_holders(rows))
+    totals = holders.where("term is null").first()
+    if not totals or not totals["words"]:
         return spark.createDataFrame([], "query_id long, rank int, doc_id long, score double")
-    folder = f"{work_root(spark)}/postings/{uuid.uuid4().hex}"
-    build_index(rows, totals["words"] / totals["documents"]).write.parquet(folder)
-    index = spark.read.parquet(folder)
-    held = F.sum(F.size("docs"))
-    rarity = (index.groupBy("term").agg(held.alias("held")).where("held > 1")  # a word of one document finds no other
-              .select("term", F.log(1 + (totals["documents"] - F.col("held") + 0.5) / (F.col("held") + 0.5)).alias("rarity")))
-    asked = docs.where(is_query).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).where("doc_id is not null")
-    wanted = checkpointed(query_terms(asked, rarity, query_size))
-    blocks = max(1, -(-wanted.select("query_id").distinct().count() // QUERY_BLOCK))
-    found = None
+    rarity = (holders.where("term is not null and held > 1")  # a word of one document finds no other
+              .select("term", F.log(1 + (totals["held"] - F.col("held") + 0.5) / (F.col("held") + 0.5)).alias("rarity")))
+    wanted = checkpointed(query_terms(docs.where(is_query).select(*columns).where("doc_id is not null"), rarity, query_size))
+    size = wanted.agg(F.count("*").alias("terms"), F.count_distinct("query_id").alias("queries")).first()
+    blocks = max(1, -(-size["queries"] // QUERY_BLOCK), -(-size["terms"] // BLOCK_TERMS))
+    found = spark.createDataFrame([], "query_id long, doc_id long, score double")
     for block in range(blocks):
-        some = wanted.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block)
-        queries: dict[int, list[tuple[str, float]]] = {}
-        for row in some.orderBy("query_id", "term").toPandas().itertuples():
-            queries.setdefault(row.query_id, []).append((row.term, row.rarity))
-        # at most QUERY_BLOCK times query_size terms, so they may be sent to every task
-        lists = index.join(F.broadcast(some.select("term").distinct()), "term", "left_semi")
-        reached = term_floors(lists, k)
-        floors = {query: max(reached.get(t, 0.0) * w for t, w in asks) for query, asks in queries.items()}
-        best = checkpointed(_search_shards(lists, queries, floors, k))
-        found = best if found is None else found.union(best)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+        asked = wanted.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()
+        if asked.num_rows:
+            found = found.union(search(rows, asked, totals["words"] / totals["held"], k))
+    falling = Window.partitionBy("query_id").orderBy(F.desc("score"))
+    lower = F.coalesce(F.lag("score").over(falling) - F.col("score") > ROUNDING * F.col("score"), F.lit(True))
+    level = F.sum(F.col("lower").cast("int")).over(falling.rowsBetween(Window.unboundedPreceding, 0))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy("level", "doc_id"))
+    ranked = found.withColumn("lower", lower).withColumn("level", level).withColumn("rank", place)
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

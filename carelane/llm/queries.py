@@ -91,5 +91,5 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten documents that match every fiftieth document's most telling words best."""
+    """The ten documents that match all words of every fiftieth document best."""
     return bm25.similar_documents(read_table(spark, folder, "documents"), F.col("doc_id") % 50 == 0, k=10)

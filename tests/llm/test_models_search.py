@@ -95,6 +95,15 @@ def test_search_equals_scoring_every_document(spark):
         assert [s for _, s in found.get(query, [])] == pytest.approx([s for _, s in expected], abs=1e-8)
 
 
+def test_search_asks_for_every_word(spark):
+    telling = " ".join(f"rare{i} rare{i}" for i in range(20))
+    ordinary = " ".join(f"plain{i}" for i in range(200))
+    texts = [f"{telling} {ordinary}", ordinary, telling, *[f"plain{i} plain{i + 1} other{i % 7}" for i in range(199)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    best = bm25.similar_documents(docs, F.col("doc_id") == 0, k=2).orderBy("rank").collect()
+    assert [r.doc_id for r in best] == [1, 2]
+
+
 def test_pipeline(spark, sf_tiny):
     import corpus_pipeline
 
