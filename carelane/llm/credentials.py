@@ -3,6 +3,7 @@
 A value that follows a word like ``password`` or ``passphrase`` is split into dictionary words,
 dates, repeats, keyboard walks and single characters such that the product of the guesses for
 all parts is least.  If even that cheapest split takes too many guesses, the value is a secret.
+The dictionary holds the words that guessers try first and the words that the documents share.
 """
 
 from __future__ import annotations
@@ -10,8 +11,12 @@ from __future__ import annotations
 import math
 import re
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from carelane.llm.bm25 import term_holders
+from carelane.llm.frames import checkpointed
 from carelane.llm.spans import Span, find_in_texts, masked, overlaps
 
 KINDS = ["assign", "access", "hex", "password"]
@@ -43,15 +48,38 @@ DATE = re.compile(r"(?:(?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d
                   r"|(?:0?[1-9]|[12]\d|3[01])([-/._]?)(?:0?[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d)", re.ASCII)
 
 RANKS = {word: rank for rank, word in reversed(list(enumerate(COMMON_WORDS, 1)))}
-LONGEST_WORD = max(map(len, RANKS))
+LONGEST_WORD = 32  # letters
+DICTIONARY_SIZE = 50_000  # words at most that are taken from the documents
+LEAST_HOLDERS = 5  # documents that share a word of the dictionary, so that a secret of one document is none
 NEXT_KEY = {(a, b) for row in KEY_ROWS for line in (row, row[::-1]) for a, b in zip(line, line[1:])}
 
 
+def shared_words(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Broadcast[dict[str, int]]:
+    """Ranks of the words that most documents hold, and of those that guessers try first, for every task.
+
+    Words count from all documents.  Where more than ``DICTIONARY_SIZE`` are shared, the least number of
+    documents rises until the rest fits.
+    """
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    ordinary = F.col("term").rlike(r"^\p{L}+(-\p{L}+)*$") & F.char_length("term").between(3, LONGEST_WORD)
+    words = checkpointed(term_holders(rows).where(ordinary).where(F.col("held") >= LEAST_HOLDERS)
+                         .select("term", "held", F.floor(8 * F.log2("held")).alias("level")))
+    least, size = math.inf, 0
+    for level, n in sorted(words.groupBy("level").count().collect(), reverse=True):
+        size += n
+        if size > DICTIONARY_SIZE:
+            break
+        least = level
+    kept = words.where(F.col("level") >= F.lit(least)).select("term", "held").collect()
+    ranks = {r.term: rank for rank, r in enumerate(sorted(kept, key=lambda r: (-r.held, r.term)), 1)}
+    return docs.sparkSession.sparkContext.broadcast(ranks | {w: min(rank, ranks.get(w, rank)) for w, rank in RANKS.items()})
+
+
 def _one_character(c: str) -> float:
     return math.log10(10 if c.isdigit() else 26 if c.isalpha() and c.isascii() else 33)
 
 
-def guess_cost(value: str, enough: float = math.inf) -> float:
+def guess_cost(value: str, enough: float = math.inf, ranks: dict[str, int] = RANKS) -> float:
     """Log10 of the guesses for the cheapest split of ``value`` into guessable parts.
 
     Stops once every way to go on costs ``enough`` already, so a long value costs no more than a
@@ -75,9 +103,9 @@ def guess_cost(value: str, enough: float = math.inf) -> float:
         offer(i + 1, so_far + _one_character(value[i]))
         for end in range(i + 3, min(n, i + LONGEST_WORD) + 1):
             for form, extra in ((lower[i:end], 0.0), (plain[i:end], 0.6)):
-                if form in RANKS:
+                if form in ranks:
                     capitals = 0.0 if value[i:end].islower() else 0.5
-                    offer(end, so_far + math.log10(RANKS[form] + 1) + extra + capitals)
+                    offer(end, so_far + math.log10(ranks[form] + 1) + extra + capitals)
         if date := DATE.match(value, i):
             offer(date.end(), so_far + (2.1 if date.end() - i == 4 else 4.7))
         walk = i + 1
@@ -94,7 +122,7 @@ def guess_cost(value: str, enough: float = math.inf) -> float:
     return min(best[n], enough)
 
 
-def find_secrets(text: str) -> list[Span]:
+def find_secrets(text: str, ranks: dict[str, int] = RANKS) -> list[Span]:
     """All secrets of a text: matches of the fixed patterns, and strong passwords outside of these."""
     found = [Span("access", *m.span(), True) for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
     found += [Span("hex", *m.span(), True) for m in HEX.finditer(text)]
@@ -102,15 +130,16 @@ def find_secrets(text: str) -> list[Span]:
     if any(cue in lower for cue in CUES):
         found += [Span("assign", *m.span(), True) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
         found += [Span("password", *m.span(1), False) for m in CONTEXT.finditer(text)
-                  if not overlaps(*m.span(1), found) and guess_cost(m[1], STRONG) >= STRONG]
+                  if not overlaps(*m.span(1), found) and guess_cost(m[1], STRONG, ranks) >= STRONG]
     return found
 
 
 def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns ``doc_id`` and ``spans`` for every document; a null text has none, repeated rows are scanned each."""
-    return find_in_texts(docs, find_secrets, doc_id, text)
+    words = shared_words(docs, doc_id, text)
+    return find_in_texts(docs, lambda t: find_secrets(t, words.value), doc_id, text)
 
 
-def without_secrets(text: Column) -> Column:
-    """The text with every secret masked."""
-    return masked(text, find_secrets)
+def without_secrets(text: Column, words: Broadcast[dict[str, int]] | None = None) -> Column:
+    """The text with every secret masked; ``words`` are the ``shared_words`` of the documents."""
+    return masked(text, lambda t: find_secrets(t, words.value if words else RANKS))

@@ -37,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder; no document is dropped."""
-    clean = docs.withColumn("text", credentials.without_secrets(F.col("text")))
+    clean = docs.withColumn("text", credentials.without_secrets(F.col("text"), credentials.shared_words(docs)))
     return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
