@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelane.llm import bm25, credentials, language, mixing, neighbours, packing, pii, quality, simhash, toxicity
+from carelane.llm import bm25, credentials, language, lines, mixing, neighbours, packing, pii, quality, simhash, toxicity
 from carelane.llm.frames import balanced_sample, held_out
 from carelane.llm.spans import counted, written
-from carelane.sources.tables import read_table
+from carelane.session import state_dir
+from carelane.sources.tables import read_table, table_path
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +95,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match all words of every fiftieth document best."""
     return bm25.similar_documents(read_table(spark, folder, "documents"), F.col("doc_id") % 50 == 0, k=10)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier one holds: lines counted, and a digest of what stays."""
+    docs = read_table(spark, folder, "documents")
+    index = lines.LineIndex(spark, f"{state_dir(spark, 'line_index', table_path(folder, 'documents'))}/{uuid.uuid4().hex}")
+    index.insert(docs)
+    return lines.without_repeats(docs, index).select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
