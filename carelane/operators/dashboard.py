@@ -13,13 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelane.functions.dates import utc_date
 from carelane.functions.numeric import percent_half_up, round_half_up
 
-def utc_date(ts: Column) -> Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 # The five drugs of the medication panel, in panel order.
 PANEL_MEDICATIONS = ["metformin", "glipizide", "glyburide", "pioglitazone", "rosiglitazone"]
 

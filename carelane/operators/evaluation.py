@@ -7,10 +7,8 @@ number of predictions and need no collect.
 
 The exact ROC AUC is the Mann-Whitney statistic with ties counting one half.
 It needs, for each positive, the negatives scored below it.  Scores are first
-reduced to distinct values per group; a running count of negatives is then
-taken in two levels — coarse score buckets, whose totals are small, and the
-distinct scores inside one bucket — so no single task has to order all the
-scores of a large group.
+reduced to distinct values per group; ``sums_below`` then counts the negatives
+below each without ordering all the scores of a large group in one task.
 """
 
 from __future__ import annotations
@@ -21,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelane.functions.numeric import ratio_or_null, ratio_or_zero
+from carelane.operators.ranks import BUCKETS, sums_below
 
 
 def _is_binary(c: Column) -> Column:
@@ -67,20 +66,11 @@ def score_counts(preds: DataFrame, keys: Sequence[str], label: str = "readmitted
     )
 
 
-def auc_from_counts(by_score: DataFrame, keys: Sequence[str], buckets: int = 4096) -> DataFrame:
+def auc_from_counts(by_score: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
     """Exact ROC AUC per group from (keys, score, pos, neg) rows, one row per distinct score."""
     keys = list(keys)
-    bucket = F.least(F.greatest(F.floor(F.col("score") * buckets), F.lit(-1)), F.lit(buckets)).cast("int")
-    by_score = by_score.withColumn("bucket", F.when(F.col("score").isNaN(), F.lit(buckets + 1)).otherwise(bucket))
-    # Negatives in all lower buckets of the group: a running sum over at most buckets + 3 rows.
-    per_bucket = by_score.groupBy(*keys, "bucket").agg(F.sum("neg").alias("bucket_neg"))
-    w_bucket = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("neg_before_bucket", F.coalesce(F.sum("bucket_neg").over(w_bucket), F.lit(0)))
-    # Negatives at lower scores inside the bucket.
-    w_inner = Window.partitionBy(*keys, "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    inner = by_score.withColumn("neg_before_in_bucket", F.coalesce(F.sum("neg").over(w_inner), F.lit(0)))
-    joined = inner.join(per_bucket.select(*keys, "bucket", "neg_before_bucket"), [*keys, "bucket"])
-    below = (F.col("neg_before_bucket") + F.col("neg_before_in_bucket")).cast("decimal(38,0)")
+    joined = sums_below(by_score, keys, "score", ["neg"], buckets)
+    below = F.col("below_neg").cast("decimal(38,0)")
     # Twice the Mann-Whitney U: each positive gains 2 per lower negative and 1 per tied negative.
     twice_u = F.col("pos").cast("decimal(38,0)") * (below * 2 + F.col("neg"))
     sums = joined.groupBy(*keys).agg(
@@ -97,16 +87,33 @@ def auc_from_counts(by_score: DataFrame, keys: Sequence[str], buckets: int = 409
 
 
 def roc_auc(preds: DataFrame, keys: Sequence[str], label: str = "readmitted", score: str = "proba_1",
-            buckets: int = 4096) -> DataFrame:
+            buckets: int = BUCKETS) -> DataFrame:
     """Exact ROC AUC per group, ties counting one half; NULL when a class is missing.
 
-    ``buckets`` sets the coarse level of the running count: scores are placed
-    in ``floor(score * buckets)`` (clamped), a monotone map, so the order of
-    buckets agrees with the order of scores.
+    ``buckets`` sets over how many tasks a large group's scores may spread, not the result.
     """
     return auc_from_counts(score_counts(preds, keys, label, score), keys, buckets)
 
 
+def alert_thresholds(preds: DataFrame, keys: Sequence[str], caught: tuple[int, int] = (4, 5), label: str = "readmitted",
+                     score: str = "proba_1") -> DataFrame:
+    """Per group the highest score at which the rows that reach it hold the ``caught`` share of the positives.
+
+    The share is a fraction, so that the comparison stays in whole numbers.  Groups without a positive
+    row are left out.
+    """
+    keys, (part, whole) = list(keys), caught
+    by_score = sums_below(score_counts(preds, keys, label, score), keys, "score", ["pos", "neg"])
+    totals = by_score.groupBy(*keys).agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    reached = by_score.join(totals, keys).withColumn("tp", F.col("p") - F.col("below_pos")).withColumn("fp", F.col("n") - F.col("below_neg"))
+    reached = reached.where((F.col("p") > 0) & (whole * F.col("tp") >= part * F.col("p")))
+    best = reached.groupBy(*keys).agg(F.max(F.struct("score", "tp", "fp", "p", "n")).alias("t")).select(*keys, "t.*")
+    return best.select(
+        *keys, F.col("score").alias("threshold"), (F.col("tp") + F.col("fp")).alias("alerts"),
+        ratio_or_zero(F.col("tp"), F.col("p")).alias("recall"), ratio_or_zero(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
+        ratio_or_zero(F.col("fp"), F.col("n")).alias("false_positive_rate"))
+
+
 def approx_roc_auc(preds: DataFrame, keys: Sequence[str], label: str = "readmitted", score: str = "proba_1",
                    bins: int = 1 << 16) -> DataFrame:
     """ROC AUC from scores binned into ``bins`` equal slices of [0, 1].

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from carelane.functions.diagnosis import DIAGNOSIS_RANGES
-from carelane.operators import audits, cleaning, profiling
-from carelane.schema import HISTORY_RAW_FIELDS, INTEGER_COLUMNS
+from carelane.operators import audits, cleaning, drift, profiling
+from carelane.schema import FEATURES, HISTORY_RAW_FIELDS, INTEGER_COLUMNS
 from carelane.sources.tables import read_table
 
 RAW = "encounter_history"
@@ -34,6 +34,11 @@ def approx_quartiles(spark: SparkSession, tables: str) -> DataFrame:
     return profiling.describe(read_table(spark, tables, RAW), INTEGER_COLUMNS, exact=False)
 
 
+def feature_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each feature of the scored encounters has moved away from the training history."""
+    return drift.feature_drift(read_table(spark, tables, HISTORY), read_table(spark, tables, "scored_encounters"), FEATURES)
+
+
 def sample_head(spark: SparkSession, tables: str) -> DataFrame:
     """The first five raw encounters by encounter id."""
     return profiling.head_rows(read_table(spark, tables, RAW), 5)
@@ -127,3 +132,18 @@ STRICT_DIAGNOSIS_CHECK_SQL = (
     "AND NOT coalesce(regexp_full_match(split_part(code, '.', 1), '[1-9][0-9]{0,2}'), false) "
     "GROUP BY column_name, code"
 )
+
+
+def _value_cells(table: str) -> str:
+    return " UNION ALL ".join(f"SELECT '{f}' AS feature, {f}::VARCHAR AS value FROM {table}" for f in FEATURES)
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH o AS (SELECT feature, value, count(*) AS n FROM ({_value_cells("readmission_history")}) GROUP BY ALL),
+s AS (SELECT feature, value, count(*) AS n FROM ({_value_cells("scored_encounters")}) GROUP BY ALL),
+j AS (SELECT coalesce(o.feature, s.feature) AS feature, coalesce(o.n, 0) AS o, coalesce(s.n, 0) AS s
+      FROM o FULL JOIN s ON o.feature = s.feature AND o.value IS NOT DISTINCT FROM s.value)
+SELECT feature, sum(abs(o::DOUBLE / (SELECT count(*) FROM readmission_history) - s::DOUBLE / (SELECT count(*) FROM scored_encounters))) / 2 AS distance,
+       count(*) FILTER (WHERE o = 0)::BIGINT AS new_values, coalesce(sum(s) FILTER (WHERE o = 0), 0)::BIGINT AS new_value_rows
+FROM j GROUP BY feature
+"""

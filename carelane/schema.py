@@ -45,6 +45,9 @@ HISTORY_RAW_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in HISTORY
 SPARSE_COLUMNS = ["weight", "payer_code", "medical_specialty", "max_glu_serum", "a1c_result"]
 ID_COLUMNS = ["encounter_id", "admission_type_id"]
 
+# The number that stands for all patients who are not registered.
+PLACEHOLDER_PATIENT = 100_000_000
+
 # Discharge dispositions after which a readmission is impossible (death, hospice).
 TERMINAL_DISCHARGE_IDS = [11, 13, 14, 19, 20, 21]
 

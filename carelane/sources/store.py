@@ -38,3 +38,14 @@ class VersionedTable:
         version = max(self._begun(), default=0) + 1
         df.write.mode("errorifexists").parquet(self._path(version))
         return version
+
+
+class GrowingTable(VersionedTable):
+    """A versioned table that only grows: each version's folder holds the rows that it added.
+
+    A version is read together with all before it, so that growing never rewrites what is stored.
+    """
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        parts = [self._path(v) for v in self.versions() if version is None or v <= version]
+        return self.spark.read.parquet(*parts) if parts else None

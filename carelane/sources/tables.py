@@ -56,7 +56,10 @@ def stream_key(spark: SparkSession, folder: str, name: str) -> str:
     return f"{path}:{status.getLen()}:{status.getModificationTime()}"
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+BYTES_PER_TRIGGER = 256 << 30  # of source files in one micro-batch; a larger backlog takes several
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Table ``name`` as a streaming source of appended Parquet files.
 
     A table stored as a folder of part files is watched as that folder; a
@@ -65,9 +68,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     """
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger)
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))

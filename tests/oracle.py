@@ -11,7 +11,7 @@ import duckdb
 
 TABLE_NAMES = [
     "encounter_history", "encounter_messages", "scored_encounters", "readmission_history",
-    "model_runs", "model_predictions", "encoder_categories", "model_coefficients",
+    "model_runs", "model_predictions", "encoder_categories", "model_coefficients", "dated_history",
 ]
 
 

@@ -13,7 +13,7 @@ from tests.oracle import assert_same, duck
 JOBS = [
     "confusion_matrix", "model_accuracy", "model_recall", "model_precision", "model_false_positive_rate",
     "model_roc_auc", "evaluate_models", "select_champion", "latest_model_metrics", "metric_bands",
-    "log_model_runs", "model_calibration",
+    "log_model_runs", "model_calibration", "choose_alert_threshold",
 ]
 
 
