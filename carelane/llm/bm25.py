@@ -1,9 +1,9 @@
 """Exact best-match search (BM25) for whole documents: every query document asks for all of its terms.
 
-Queries go to the tasks in blocks, and each task reads its documents once for a block.  Terms held by
-many documents are scored as a product of two matrices, the others from lists of the queries that
-ask for them.  Average length and rarity are corpus-wide, so the best of all tasks' best are the
-best of all documents.
+Queries go to the tasks in blocks.  A task turns its documents into postings by term, in blocks of
+similar documents.  The greatest weight of each term in a block bounds the score of its documents, so
+a query skips all blocks that cannot reach its best results so far.  Average length and rarity are
+corpus-wide, so the best of all tasks' best are the best of all documents.
 """
 
 from __future__ import annotations
@@ -23,7 +23,10 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 QUERY_BLOCK = 8192  # queries of a block
 BLOCK_TERMS = 2_000_000  # terms of all queries of a block together
 COMMON_TERMS = 1024  # columns of the matrices
-RUN = 256  # documents scored at once
+RUN = 256  # documents whose postings are laid out at once
+BLOCK = 32  # documents under one set of term maxima
+FIRST_WAVE = 8192  # documents
+WAVE_GROWTH = 4
 ROUNDING = 1e-12  # sums in another order may differ by this share
 SIGNS = ".,;:!?\"'()[]{}<>*&%$#|-_"
 
@@ -96,17 +99,21 @@ class QueryBlock:
         out[self.queries[:len(term)], term] = self.rarity[term]
         return out
 
-    def scores(self, matrix: np.ndarray, doc: np.ndarray, term: np.ndarray, weight: np.ndarray, count: int) -> np.ndarray:
-        """Score of each query (row) for each of ``count`` documents, given the weight of each document's terms."""
-        common = term < matrix.shape[1]
-        held = np.zeros((matrix.shape[1], count))
-        held[term[common], doc[common]] = weight[common]
-        doc, term, weight = doc[~common], term[~common], weight[~common]
+    def rare_scores(self, first_rare: int, doc: np.ndarray, term: np.ndarray, weight: np.ndarray, count: int) -> np.ndarray:
+        """What the rarer terms of ``count`` documents add to each query's score, from the queries that ask for them."""
+        rare = term >= first_rare
+        doc, term, weight = doc[rare], term[rare], weight[rare]
         first, asking = self.bounds[term], self.bounds[term + 1] - self.bounds[term]
         at = np.repeat(first - np.cumsum(asking) + asking, asking) + np.arange(asking.sum())
         cell = self.queries[at] * count + np.repeat(doc, asking)
-        rare = np.bincount(cell, np.repeat(weight * self.rarity[term], asking), minlength=len(matrix) * count)
-        return matrix @ held + rare.reshape(len(matrix), count)
+        return np.bincount(cell, np.repeat(weight * self.rarity[term], asking), minlength=len(self.ids) * count).reshape(-1, count)
+
+
+def blocks_of(doc: np.ndarray, term: np.ndarray, count: int) -> np.ndarray:
+    """An order of documents in which neighbours share their most common term, so that blocks hold similar ones."""
+    kind = np.full(count, np.iinfo(np.int64).max)
+    np.minimum.at(kind, doc, term)
+    return np.argsort(kind, kind="stable")
 
 
 def best_of_each(query: np.ndarray, doc: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
@@ -120,35 +127,50 @@ def best_of_each(query: np.ndarray, doc: np.ndarray, score: np.ndarray, k: int)
     return order[place < k]
 
 
-def search(docs: DataFrame, asked: pa.Table, average: float, k: int) -> DataFrame:
-    """The ``k`` best documents of each task for each query of a block: ``query_id, doc_id, score``."""
-    shared = docs.sparkSession.sparkContext.broadcast(QueryBlock(asked))
+def search(docs: DataFrame, asked: pa.Table, average: float, k: int, reached: dict[int, float]) -> DataFrame:
+    """Documents of each task that may be among the ``k`` best for a query of a block: ``query_id, doc_id, score``.
+
+    ``reached`` are the scores that queries' ``k``-th best documents have elsewhere.  Each task turns its
+    documents into postings by term.  The greatest weight of every common term in a block of documents
+    bounds what the block can score; only queries whose bound passes their ``k``-th best score look at it.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((asked, reached))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block: QueryBlock = shared.value
+        block = QueryBlock(shared.value[0])
         matrix, known = block.matrix(), {t: i for i, t in enumerate(block.terms.to_pylist())}
-        floor = np.zeros(len(block.ids))  # documents must score more to be among the best
+        floor = np.array([shared.value[1].get(i, 0.0) for i in block.ids.tolist()])  # documents must score more to be among the best
         best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         for part in (part for batch in batches for part in slices(batch, "text")):
             names, term, text, count, length = _term_counts(part.column(1))
             weight = count * (SATURATION + 1) / (count + SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length[text] / average))
             term = np.array([known.get(n, -1) for n in names.to_pylist()], np.int64)[term]
+            text, term, weight = text[term >= 0], term[term >= 0], weight[term >= 0]
+            ids = part.column(0).to_numpy()
+            order = blocks_of(text, term, len(ids))
+            place = np.empty_like(order)
+            place[order] = np.arange(len(order))
+            ids, text = ids[order], place[text]
             order = np.argsort(text, kind="stable")
-            order = order[term[order] >= 0]
             text, term, weight = text[order], term[order], weight[order]
-            ids = part.column(0).to_numpy()
             found = [best]
             for start in range(0, len(ids), RUN):
                 here, those = ids[start:start + RUN], slice(*np.searchsorted(text, [start, start + RUN]))
-                scores = block.scores(matrix, text[those] - start, term[those], weight[those], len(here))
-                own = np.minimum(np.searchsorted(block.ids, here), len(block.ids) - 1)
-                same = np.flatnonzero(block.ids[own] == here)
-                scores[own[same], same] = 0
-                crowded = np.flatnonzero(np.count_nonzero(scores > floor[:, None], axis=1) > k)
-                if len(crowded):
-                    floor[crowded] = np.partition(scores[crowded], -k, axis=1)[:, -k] * (1 - 2 * ROUNDING)
-                query, doc = np.nonzero(scores > floor[:, None])
-                found.append((query, here[doc], scores[query, doc]))
+                doc, common = text[those] - start, term[those] < matrix.shape[1]
+                scores = block.rare_scores(matrix.shape[1], doc, term[those], weight[those], len(here))
+                postings = np.zeros((matrix.shape[1], len(here)))
+                postings[term[those][common], doc[common]] = weight[those][common]
+                starts = np.arange(0, len(here), BLOCK)
+                bound = matrix @ np.maximum.reduceat(postings, starts, axis=1) + np.maximum.reduceat(scores, starts, axis=1)
+                for i, at in enumerate(starts):
+                    asking = np.flatnonzero(bound[:, i] * (1 + ROUNDING) > floor)
+                    score = scores[asking, at:at + BLOCK] + matrix[asking] @ postings[:, at:at + BLOCK]
+                    score[block.ids[asking, None] == here[None, at:at + BLOCK]] = 0
+                    crowded = np.flatnonzero(np.count_nonzero(score > floor[asking, None], axis=1) > k)
+                    if len(crowded):
+                        floor[asking[crowded]] = np.partition(score[crowded], -k, axis=1)[:, -k] * (1 - 2 * ROUNDING)
+                    query, doc = np.nonzero(score > floor[asking, None])
+                    found.append((asking[query], here[at + doc], score[query, doc]))
             query, doc, score = map(np.concatenate, zip(*found))
             kept = best_of_each(query, doc, score, k)
             best = query[kept], doc[kept], score[kept]
@@ -164,12 +186,43 @@ def search(docs: DataFrame, asked: pa.Table, average: float, k: int) -> DataFram
     return found
 
 
+def ranked(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best documents of each query; scores that differ by rounding alone tie, and the smaller id wins."""
+    falling = Window.partitionBy("query_id").orderBy(F.desc("score"))
+    lower = F.coalesce(F.lag("score").over(falling) - F.col("score") > ROUNDING * F.col("score"), F.lit(True))
+    level = F.sum(F.col("lower").cast("int")).over(falling.rowsBetween(Window.unboundedPreceding, 0))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy("level", "doc_id"))
+    out = found.groupBy("query_id", "doc_id").agg(F.max("score").alias("score")).withColumn("lower", lower).withColumn("level", level).withColumn("rank", place)
+    return out.where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+
+
+def search_in_waves(docs: DataFrame, asked: pa.Table, average: float, k: int, count: int) -> DataFrame:
+    """The best documents for a block of queries, from waves of documents that grow by a factor.
+
+    Every wave knows the scores that the waves before it reached, so each returns only a few documents
+    for a query, however many tasks there are.
+    """
+    found, start, size = docs.sparkSession.createDataFrame([], "query_id long, doc_id long, score double"), 0.0, FIRST_WAVE / max(count, 1)
+    place = F.pmod(F.xxhash64(F.lit("wave"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
+    while start < 1:
+        worst = ranked(found, k).where(F.col("rank") == k).select("query_id", "score").toArrow()
+        reached = {q: s * (1 - 2 * ROUNDING) for q, s in zip(*(c.to_pylist() for c in worst.columns))}
+        last = start + 2 * size >= 1
+        wave = docs.where((place >= start) & (place < (2 if last else start + size)))
+        if not last:
+            wave = wave.repartition(max(1, round(size * count / FIRST_WAVE)))
+        found = checkpointed(ranked(found.union(search(wave, asked, average, k, reached)), k).drop("rank"))
+        start, size = (1.0 if last else start + size), size * WAVE_GROWTH
+    return found
+
+
 def similar_documents(docs: DataFrame, is_query: Column, k: int = 10, query_size: int | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The ``k`` best other documents for each query document: ``query_id, rank, doc_id, score``.
 
     A query document asks for every distinct term of its whole text, or for the ``query_size`` most
     telling ones where that is given; the search is exact.  Ties go to the smaller id.  Null and empty
-    texts find nothing and are not found; rows without an id take no part, and ids should not repeat.
+    texts find nothing and are not found; rows without an id take no part.  An id that is repeated is found
+    once, with its best row's score, and as a query asks for the terms of all its rows.
     """
     spark = docs.sparkSession
     columns = F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")
@@ -187,10 +240,5 @@ def similar_documents(docs: DataFrame, is_query: Column, k: int = 10, query_size
     for block in range(blocks):
         asked = wanted.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()
         if asked.num_rows:
-            found = found.union(search(rows, asked, totals["words"] / totals["held"], k))
-    falling = Window.partitionBy("query_id").orderBy(F.desc("score"))
-    lower = F.coalesce(F.lag("score").over(falling) - F.col("score") > ROUNDING * F.col("score"), F.lit(True))
-    level = F.sum(F.col("lower").cast("int")).over(falling.rowsBetween(Window.unboundedPreceding, 0))
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy("level", "doc_id"))
-    ranked = found.withColumn("lower", lower).withColumn("level", level).withColumn("rank", place)
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+            found = found.union(search_in_waves(rows, asked, totals["words"] / totals["held"], k, totals["held"]))
+    return ranked(found, k)
