@@ -151,3 +151,15 @@ def test_quoted_nan_text_is_kept(spark):
     rows = [(1, bytearray(b'{"race":NaN}')), (2, bytearray(b'{"race":"\\"NaN\\""}'))]
     decoded = msg.decode_messages(spark.createDataFrame(rows, "message_id long, value binary"))
     assert {r.message_id: r.race for r in decoded.collect()} == {1: None, 2: '"NaN"'}
+
+
+def test_a_value_that_closes_the_array_itself_is_no_object(spark):
+    values = ['{"race":"x"},{"_end":1}]', '{"race":"x"}', '{"race":"x"},{"_end":1}', '{"race":"x"}]']
+    rows = spark.createDataFrame([(i, v.encode()) for i, v in enumerate(values)], "message_id long, value binary")
+    assert {r.message_id for r in msg.decode_messages(rows).where("race is not null").collect()} == {1}
+
+
+def test_bare_and_quoted_nan_are_told_apart_in_one_message(spark):
+    value = r'{"race": NaN, "gender": "\"NaN\"", "age" :  NaN, "diag_1": "NaN"}'
+    row = msg.decode_messages(spark.createDataFrame([(1, value.encode())], "message_id long, value binary")).first()
+    assert (row.race, row.gender, row.age, row.diag_1) == (None, '"NaN"', None, "NaN")

@@ -1,5 +1,6 @@
 """Evaluation metrics, AUC and the run-log jobs."""
 
+import datetime as dt
 import json
 
 import pytest
@@ -87,3 +88,13 @@ def test_export_round_trip(spark, sf_small):
 def test_log_is_idempotent(spark, sf_small):
     first = mq.log_model_runs(spark, sf_small).count()
     assert mq.log_model_runs(spark, sf_small).count() == first
+
+
+def test_runs_that_left_the_table_are_not_returned(spark, tmp_path):
+    kinds = ("run_id long, run_ts timestamp_ntz, model_name string, train_order int, accuracy double, auc double, recall double, "
+             "precision double, false_positive_rate double, training_time_seconds double")
+    for runs in ([1, 2, 3], [2]):
+        rows = [(r, dt.datetime(2025, 1, r), "m", 1, .5, .5, .5, .5, .5, 1.) for r in runs]
+        spark.createDataFrame(rows, kinds).withColumn("run_ts", F.col("run_ts").cast("timestamp")).write.mode("overwrite").parquet(f"{tmp_path}/model_runs.parquet")
+        assert {r.run_id for r in mq.log_model_runs(spark, str(tmp_path)).collect()} == set(runs)
+        assert {r.run_id for r in mq.export_model_metrics(spark, str(tmp_path)).collect()} == set(runs)
