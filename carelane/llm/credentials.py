@@ -26,6 +26,7 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 CONTEXT = re.compile(
     r"""(?<![a-z0-9])(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private)[ _-]?key)["']?"""
     r"""(?:\s{0,3}(?:[:=]|->)\s{0,3}|\s{1,3}(?:is|was)\s{1,3})["'`]?([^\s"'`<>,;]{6,})""", re.ASCII | re.IGNORECASE)
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")  # scripts that put no spaces between words
 CUES = ("pass", "pwd", "secret", "token", "credential", "api", "access", "private")
 STRONG = 10.0  # log10 of the guesses from which a value counts as a secret
 
@@ -57,10 +58,12 @@ NEXT_KEY = {(a, b) for row in KEY_ROWS for line in (row, row[::-1]) for a, b in
 def shared_words(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Broadcast[dict[str, int]]:
     """Ranks of the words that most documents hold, and of those that guessers try first, for every task.
 
-    Words count from all documents.  Where more than ``DICTIONARY_SIZE`` are shared, the least number of
+    Words count from all documents, but not where they follow a word like ``password``: a secret that many
+    documents share must not become a word.  Where more than ``DICTIONARY_SIZE`` are shared, the least number of
     documents rises until the rest fits.
     """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    elsewhere = F.regexp_replace(F.col(text).cast("string"), F.lit(f"(?i){CONTEXT.pattern}"), F.lit(" "))
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), elsewhere.alias("text"))
     ordinary = F.col("term").rlike(r"^\p{L}+(-\p{L}+)*$") & F.char_length("term").between(3, LONGEST_WORD)
     words = checkpointed(term_holders(rows).where(ordinary).where(F.col("held") >= LEAST_HOLDERS)
                          .select("term", "held", F.floor(8 * F.log2("held")).alias("level")))
@@ -123,14 +126,18 @@ def guess_cost(value: str, enough: float = math.inf, ranks: dict[str, int] = RAN
 
 
 def find_secrets(text: str, ranks: dict[str, int] = RANKS) -> list[Span]:
-    """All secrets of a text: matches of the fixed patterns, and strong passwords outside of these."""
+    """All secrets of a text: matches of the fixed patterns, and strong passwords outside of these.
+
+    Links are no passwords, and neither is text in a script without spaces, which cannot be told from a sentence.
+    """
     found = [Span("access", *m.span(), True) for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
     found += [Span("hex", *m.span(), True) for m in HEX.finditer(text)]
     lower = text.lower()
     if any(cue in lower for cue in CUES):
         found += [Span("assign", *m.span(), True) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
         found += [Span("password", *m.span(1), False) for m in CONTEXT.finditer(text)
-                  if not overlaps(*m.span(1), found) and guess_cost(m[1], STRONG, ranks) >= STRONG]
+                  if not overlaps(*m.span(1), found) and "://" not in m[1] and not UNSPACED.search(m[1])
+                  and guess_cost(m[1], STRONG, ranks) >= STRONG]
     return found
 
 

@@ -146,7 +146,8 @@ class WordTokenizer:
         core_number, rest_number = [], []
         for word in coded.dictionary.to_pylist():
             core = word.rstrip(SIGNS)  # the tokenizer's split rule keeps a run of signs apart from letters
-            if not core.isalpha():
+            # lower-casing can put a combining mark behind a letter, as in the Turkish capital dotted i
+            if not core.isalpha() or not (core.isascii() or core.lower().isalpha()):
                 core = ""
             core_number.append(self.plain.number(core) if core else -1)
             rest_number.append(self.other.number(word[len(core):]))

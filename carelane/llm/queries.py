@@ -65,7 +65,7 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> tuple[lis
     """Texts and labels of a bounded sample to learn from, and the share of label 1 among all that may be learned from."""
     share = labels.where(~held_out("doc_id")).agg(F.avg(label)).first()[0] or 0.0
     chosen = balanced_sample(labels, label, SAMPLE_PER_CLASS).select("doc_id", label)
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", label).toPandas().sort_values("doc_id")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas().sort_values("doc_id")
     return [t or "" for t in rows["text"]], rows[label].tolist(), share
 
 

@@ -59,3 +59,14 @@ def test_every_token_is_packed_once(spark):
     for parts in sequences.values():
         assert sum(n for _, n in parts) <= 4096
         assert all(a + n == b for (a, n), (b, _) in zip(sorted(parts), sorted(parts)[1:])) and min(parts)[0] == 0
+
+
+def test_capital_dotted_i_before_signs(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["SERİ. İ, aİ!", "İstanbul'da SERİ", "İİ?!"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {}
+    for r in packing.pack(docs, packing.read_tokenizer(spark, path)).orderBy("doc_id", "start").collect():
+        got[r.doc_id] = got.get(r.doc_id, []) + np.frombuffer(r.tokens, "<u4").tolist()
+    plain = Tokenizer.from_file(path)
+    assert got == {i: [*plain.encode(t, add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}

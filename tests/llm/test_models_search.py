@@ -104,6 +104,29 @@ def test_search_asks_for_every_word(spark):
     assert [r.doc_id for r in best] == [1, 2]
 
 
+def test_search_of_whole_documents_in_several_waves(spark, monkeypatch):
+    monkeypatch.setattr(bm25, "FIRST_WAVE", 20)
+    draw = np.random.default_rng(4)
+    texts = {i: " ".join(f"w{int(v)}" for v in draw.integers(0, 1500, int(draw.integers(1, 200))) ** 2 // 900) for i in range(400)}
+    texts |= {i: texts[50] for i in range(400, 415)}  # ties
+    table = spark.createDataFrame([(i, t, 0.5) for i, t in texts.items()] + [(3, texts[3], 0.5), (None, "w1 w2", 0.5)], "doc_id long, text string, score double")
+    found = {}
+    for r in bm25.similar_documents(table.repartition(5), F.col("doc_id") % 50 == 0, k=7).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.doc_id, r.score))
+    rows = [*texts.items(), (3, texts[3])]
+    counts = [(i, Counter(t.split())) for i, t in rows]
+    average = sum(c.total() for _, c in counts) / len(rows)
+    held = Counter(w for _, c in counts for w in c)
+    assert len(held) > 1024
+    rarity = {w: math.log(1 + (len(rows) - n + 0.5) / (n + 0.5)) for w, n in held.items() if n > 1}
+    for query in range(0, 415, 50):
+        asked = [w for w in Counter(texts[query].split()) if w in rarity]
+        scores = {i: sum(rarity[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * c.total() / average)) for w in asked) for i, c in counts}
+        expected = sorted((-round(s, 9), i) for i, s in scores.items() if i != query and s > 0)[:7]
+        assert [i for i, _ in found[query]] == [i for _, i in expected]
+    assert bm25.similar_documents(table.limit(0), F.col("doc_id") % 50 == 0).count() == 0
+
+
 def test_pipeline(spark, sf_tiny):
     import corpus_pipeline
 
