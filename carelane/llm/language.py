@@ -144,14 +144,18 @@ def identify(docs: DataFrame, filters: LanguageFilters, doc_id: str = "doc_id",
 
 
 def language_of(text: Column, filters: LanguageFilters) -> Column:
-    """The language of one text column, as ``identify`` finds it; null where that is undetermined."""
+    """The language of one text column, as ``identify`` finds it.
+
+    Null where that is undetermined, and also where none of the text's trigrams is known in any language
+    beyond what the filters report by chance: such a text is junk or in a language that was not learned.
+    """
     memo: dict[str, np.ndarray] = {}
 
     def run(texts: pa.Array) -> pa.Array:
         if "letters" not in memo:
             memo["letters"] = letter_table()
         codes, starts = trigrams(texts.to_pylist(), memo["letters"])
-        best = filters.shares(codes, starts).argmax(axis=1)
-        return pa.array([filters.languages[b] if n else None for b, n in zip(best, np.diff(starts))], pa.string())
+        shares = filters.shares(codes, starts)
+        return pa.array([filters.languages[b] if best > 0 else None for b, best in zip(shares.argmax(axis=1), shares.max(axis=1))], pa.string())
 
     return text_function(run, "string")(text)

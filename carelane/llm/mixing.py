@@ -26,6 +26,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def row_key(doc_id: str, source: str, text: str) -> Column:
+    """64-bit hash that tells rows apart even where their ids are null or repeated."""
+    values = [F.col(doc_id).cast("long"), F.col(source).cast("string"), F.col(text)]
+    return F.xxhash64(*values, *[v.isNull() for v in values])
+
+
 def source_targets(sizes: DataFrame, growth: float = 1.5, most: float = 2.0, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """Target words per source: shares of ``growth`` times all words by weight, at most ``most`` times its own.
 
@@ -62,12 +68,12 @@ def _pair(carry: Column, new: Column) -> Column:
     return F.struct(
         F.struct(rest["draw"].alias("draw"), rest["key"].alias("key"), rest["doc_id"].alias("doc_id"), rest["size"].alias("size"),
                  F.when(carry_whole, new_words).otherwise(carry_words).alias("words")).alias("carry"),
-        F.struct(done["doc_id"].alias("doc_id"), done["size"].alias("size"), copy.alias("copy")).alias("done"))
+        F.struct(done["key"].alias("key"), done["doc_id"].alias("doc_id"), done["size"].alias("size"), copy.alias("copy")).alias("done"))
 
 
 def _settle(items: Column) -> Column:
     """Let the documents of one small group meet one after another."""
-    start = F.struct(items[0].alias("carry"), F.expr("cast(array() as array<struct<doc_id:bigint,size:bigint,copy:int>>)").alias("done"))
+    start = F.struct(items[0].alias("carry"), F.expr("cast(array() as array<struct<key:bigint,doc_id:bigint,size:bigint,copy:int>>)").alias("done"))
 
     def meet(state: Column, new: Column) -> Column:
         met = F.transform(F.array(_pair(state["carry"], new)),
@@ -79,14 +85,14 @@ def _settle(items: Column) -> Column:
 
 def plan_mix(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", text: str = "text", source: str = "source",
              growth: float = 1.5, most: float = 2.0, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """How often the mix takes each document: ``doc_id, source, size, source_size, target, copies``.
+    """How often the mix takes each document: ``doc_id, source, size, source_size, target, copies, key``.
 
-    Every row of ``docs`` gets one row.  Draws depend on the seed, the id, the source and the size
-    only, so reruns agree.  A null source is a source of its own, last in order; a document without
+    Every row of ``docs`` gets one row.  Draws depend on the seed and on ``key`` only, a hash of the id,
+    the source and the text, so reruns agree and rows without an id are told apart.  A null source is a source of its own, last in order; a document without
     words is not taken; repeated rows are separate documents.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(source).cast("string").alias("source"),
-                       word_count(F.col(text)).alias("size"))
+                       word_count(F.col(text)).alias("size"), row_key(doc_id, source, text).alias("key"))
     sizes = checkpointed(rows)
     targets = checkpointed(source_targets(sizes, growth, most, weights))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -96,37 +102,37 @@ def plan_mix(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", text: str =
     most_groups = -(-(targets.agg(F.max("documents")).first()[0] or 0) // FAN_IN)
 
     def draw(level: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), F.lit(level), "doc_id", "size"), F.lit(1 << 52)) / F.lit(float(1 << 52))
+        return F.pmod(F.xxhash64(F.lit(seed), F.lit(level), "key"), F.lit(1 << 52)) / F.lit(float(1 << 52))
 
     groups = F.greatest(F.lit(1), F.ceil(F.col("documents") / FAN_IN))
     level, decided = 0, []
-    state = part.select("place", F.pmod(F.xxhash64(F.lit(seed), F.lit("group"), "doc_id", "size"), groups).alias("bucket"),
-                        "doc_id", "size", "words")
+    state = part.select("place", F.pmod(F.xxhash64(F.lit(seed), F.lit("group"), "key"), groups).alias("bucket"),
+                        "key", "doc_id", "size", "words")
     while True:
-        item = F.struct(draw(level).alias("draw"), F.xxhash64("doc_id").alias("key"), "doc_id", "size", "words")
+        item = F.struct(draw(level).alias("draw"), "key", "doc_id", "size", "words")
         state = checkpointed(state.groupBy("place", "bucket").agg(F.sort_array(F.collect_list(item)).alias("items"))
                              .select("place", "bucket", _settle(F.col("items")).alias("met")))
         decided.append(state.select("place", F.inline("met.done")))
-        state = state.select("place", F.floor(F.col("bucket") / FAN_IN).alias("bucket"), "met.carry.doc_id", "met.carry.size",
-                             "met.carry.words")
+        state = state.select("place", F.floor(F.col("bucket") / FAN_IN).alias("bucket"), "met.carry.key", "met.carry.doc_id",
+                             "met.carry.size", "met.carry.words")
         if most_groups <= 1:
             break
         most_groups, level = -(-most_groups // FAN_IN), level + 1
-    last = state.select("place", "doc_id", "size", (F.col("words") * 2 >= F.col("size")).cast("int").alias("copy"))
-    whole = joined.where("not (size > 0 and words > 0)").select("place", "doc_id", "size", F.lit(0).alias("copy"))
+    last = state.select("place", "key", "doc_id", "size", (F.col("words") * 2 >= F.col("size")).cast("int").alias("copy"))
+    whole = joined.where("not (size > 0 and words > 0)").select("place", "key", "doc_id", "size", F.lit(0).alias("copy"))
     extra = reduce(DataFrame.union, [*decided, last, whole])
     per_source = targets.withColumn("whole", F.floor(ratio).cast("int"))
     return (extra.join(per_source, "place")
             .select("doc_id", "source", "size", "source_size", "target",
-                    F.when(F.col("size") > 0, F.col("whole") + F.col("copy")).otherwise(0).alias("copies")))
+                    F.when(F.col("size") > 0, F.col("whole") + F.col("copy")).otherwise(0).alias("copies"), "key"))
 
 
 def mix(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", text: str = "text", source: str = "source", **limits) -> DataFrame:
     """The mix itself: each document as often as ``plan_mix`` takes it, with all its columns.
 
-    Rows that repeat an id are all taken as often as the one that is taken most.
+    Rows that repeat the same id, source and text are all taken as often as the one that is taken most.
     """
     plan = plan_mix(docs, seed, doc_id, text, source, **limits).where("copies > 0")
-    copies = plan.groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max("copies").alias("_copies"))
-    return (docs.join(copies, F.col(doc_id).eqNullSafe(F.col("_taken_id")))
+    copies = plan.groupBy(F.col("key").alias("_taken_key")).agg(F.max("copies").alias("_copies"))
+    return (docs.join(copies, row_key(doc_id, source, text) == F.col("_taken_key"))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))

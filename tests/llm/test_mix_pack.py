@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carelane.llm import mixing, packing
@@ -38,6 +39,16 @@ def test_mix(spark):
     assert mixing.plan_mix(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_are_mixed_one_by_one(spark):
+    rows = [(None if i % 2 else i // 4, f"text {i} " * (1 + i % 9), "a" if i < 300 else "b") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    planned = {r.source: (r.taken, r.target) for r in mixing.plan_mix(docs).groupBy("source").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect()}
+    mixed = {r.source: r.n for r in mixing.mix(docs).groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).collect()}
+    assert mixed == {s: taken for s, (taken, _) in planned.items()}
+    assert all(abs(taken - target) <= 18 for taken, target in planned.values())
+
+
 def test_best_fit_fills_the_tightest_window():
     window, offset, used = packing.best_fit(np.array([5, 3, 6, 2, 4]), 10)
     assert used == 2 and window.tolist() == [1, 1, 0, 1, 0] and offset.tolist() == [0, 5, 0, 8, 6]
