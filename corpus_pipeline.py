@@ -18,7 +18,7 @@ from carelane.session import work_root
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: those whose text is null or has no letter.
+    """Drop documents without a language: null texts, texts without letters, and texts that look like no learned language.
 
     A document keeps the language that it came with; the one found fills in where that is null.
     Without any labelled document to learn from, missing languages stay missing.
