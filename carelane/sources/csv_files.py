@@ -24,7 +24,6 @@ _OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
     "encoding": "UTF-8",
 }
 
@@ -34,9 +33,19 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_OPTIONS, nullValue="", emptyValue='""').csv(path)
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some field holds a line break: only then does a line have an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV with a declared schema; NA words and empty text become NULL."""
-    raw = spark.read.options(**_OPTIONS, nullValue="", emptyValue="", mode="PERMISSIVE").schema(schema).csv(path)
+    """Read headed CSV with a declared schema; NA words and empty text become NULL.
+
+    Files are split over many tasks unless a field holds a line break, which a first scan finds out.
+    """
+    multi_line = str(has_line_breaks(spark, path)).lower()
+    raw = spark.read.options(**_OPTIONS, multiLine=multi_line, nullValue="", emptyValue="", mode="PERMISSIVE").schema(schema).csv(path)
     out = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")

@@ -83,6 +83,21 @@ def test_csv_keeps_spaces_and_quotes(spark, tmp_path):
                    8: "line\nbreak", 9: "Zürich ünïcode"}
 
 
+def test_csv_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path):
+    from carelane.sources.csv_files import read_csv, write_csv
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for name, text, is_split in (("plain", 'say ""hi"", ok', True), ("broken", "line\nbreak", False), ("returned", "line\rbreak", False)):
+            rows = spark.range(0, 5000, 1, 1).select("id", F.when(F.col("id") % 5 > 0, F.lit(text)).alias("text"))
+            write_csv(rows, str(tmp_path / name))
+            back = read_csv(spark, str(tmp_path / name), rows.schema)
+            assert (back.rdd.getNumPartitions() > 1) == is_split
+            assert {(r.id, r.text) for r in back.collect()} == {(i, text if i % 5 else None) for i in range(5000)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_store_versions_are_immutable(spark, tmp_path):
     from carelane.sources.store import VersionedTable
     store = VersionedTable(spark, str(tmp_path / "store"))
