@@ -47,6 +47,18 @@ def test_merge_small_case(spark):
     assert sorted((-1 if r.patient_nbr is None else r.patient_nbr) for r in merged.collect()) == [-1, 1, 2, 3, 3]
 
 
+def _plan(df, capsys):
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_merge_broadcasts_no_patients(spark, sf_small, capsys):
+    """Patients grow with the tables, so the driver must not gather them."""
+    history = spark.read.parquet(f"{sf_small}/readmission_history.parquet")
+    plan = _plan(feedback.merge_feedback(history, spark.read.parquet(f"{sf_small}/scored_encounters.parquet")), capsys)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_merge_writes_new_versions(spark, sf_small):
     store = ph.history_store(spark, sf_small)
     before = store.versions()
