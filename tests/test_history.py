@@ -59,6 +59,13 @@ def test_merge_broadcasts_no_patients(spark, sf_small, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_monthly_merge_broadcasts_no_patients(spark, sf_small, capsys):
+    history = spark.read.parquet(f"{sf_small}/readmission_history.parquet")
+    months = feedback.months_of_new_patients(spark.read.parquet(f"{sf_small}/scored_encounters.parquet"), history)
+    plan = _plan(months, capsys)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_merge_writes_new_versions(spark, sf_small):
     store = ph.history_store(spark, sf_small)
     before = store.versions()
